@@ -60,6 +60,10 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
         return value if isinstance(data_type, T.LongType) else F.when((value >= -(2**31)) & (value < 2**31), value.cast("int"))
     if isinstance(data_type, T.DoubleType):
         return parse_double(strip_white(text))
+    if isinstance(data_type, T.BooleanType):
+        return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
+    if isinstance(data_type, T.TimestampType):
+        return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]"))
     raise TypeError(f"CSV fields of type {data_type.simpleString()} are not supported")
 
 
@@ -150,6 +154,8 @@ def csv_field(value: Column, data_type: T.DataType) -> Column:
             .when(value == float("-inf"), F.lit("-Infinity"))
             .otherwise(value.cast("string"))
         )
+    elif isinstance(data_type, T.TimestampType):
+        text = F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     else:
         text = value.cast("string")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
