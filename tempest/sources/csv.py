@@ -71,28 +71,65 @@ def decode_record(text: Column, schema: T.StructType = READING_SCHEMA) -> tuple[
     """Decode one CSV record: a struct of the schema's fields and a reason.
 
     The struct is null and the reason names the first failing check when the
-    record does not fit; the reason is null for an accepted record.
+    record does not fit; the reason is null for an accepted record.  Prefer
+    :func:`decode_records` on whole DataFrames: it evaluates each field's
+    text once.
     """
     fields = csv_fields(text)
     values = [_unquote(F.get(fields, i)) for i in range(len(schema.fields))]
     typed = [_typed(v, f.dataType) for v, f in zip(values, schema.fields)]
-    reason = F.when(~text.rlike(RECORD_PATTERN), F.lit(BAD_QUOTING)).when(
-        F.size(fields) != len(schema.fields), F.lit(FIELD_COUNT)
-    )
+    reason = _reason(text.rlike(RECORD_PATTERN), F.size(fields), values, typed, schema)
+    record = F.when(reason.isNull(), F.struct(*[t.alias(f.name) for t, f in zip(typed, schema.fields)]))
+    return record, reason
+
+
+def _reason(well_quoted: Column, count: Column, values: list[Column], typed: list[Column], schema: T.StructType) -> Column:
+    reason = F.when(~well_quoted, F.lit(BAD_QUOTING)).when(count != len(schema.fields), F.lit(FIELD_COUNT))
     for v, t, f in zip(values, typed, schema.fields):
         if not isinstance(f.dataType, T.StringType):
             reason = reason.when(v.isNotNull() & t.isNull(), F.lit(f"bad_{f.name}"))
-    record = F.when(reason.isNull(), F.struct(*[t.alias(f.name) for t, f in zip(typed, schema.fields)]))
-    return record, reason
+    return reason
 
 
 def decode_records(df: DataFrame, text_col: str, schema: T.StructType = READING_SCHEMA, keep: list[str] | None = None) -> DataFrame:
-    """Add the decoded fields and ``reason`` to every row of ``df``."""
+    """Add the decoded fields and ``reason`` to every row of ``df``.
+
+    The steps run as separate projections -- split, unquote, type, check --
+    so each regular expression runs once per row rather than once per use.
+    """
     keep = list(keep or [])
-    record, reason = decode_record(F.col(text_col), schema)
-    return df.select(*keep, F.col(text_col), record.alias("_record"), reason.alias("reason")).select(
-        *keep, text_col, *[F.col("_record")[f.name].alias(f.name) for f in schema.fields], "reason"
+    n = len(schema.fields)
+    text = F.col(text_col)
+    split = df.select(*keep, text, csv_fields(text).alias("_fields"), text.rlike(RECORD_PATTERN).alias("_ok"))
+    raw = split.select(
+        *keep, text_col, "_ok", F.size("_fields").alias("_n"), *[F.get(F.col("_fields"), i).alias(f"_f{i}") for i in range(n)]
     )
+    unquoted = raw.select(*keep, text_col, "_ok", "_n", *[_unquote(F.col(f"_f{i}")).alias(f"_v{i}") for i in range(n)])
+    typed = unquoted.select(
+        *keep,
+        text_col,
+        "_ok",
+        "_n",
+        *[F.col(f"_v{i}") for i in range(n)],
+        *[_typed(F.col(f"_v{i}"), f.dataType).alias(f"_t{i}") for i, f in enumerate(schema.fields)],
+    )
+    values = [F.col(f"_v{i}") for i in range(n)]
+    types = [F.col(f"_t{i}") for i in range(n)]
+    checked = typed.withColumn("reason", _reason(F.col("_ok"), F.col("_n"), values, types, schema))
+    accepted = F.col("reason").isNull()
+    out = [F.when(accepted, F.col(f"_t{i}")).alias(f.name) for i, f in enumerate(schema.fields)]
+    return settle(checked.select(*keep, text_col, *out, "reason"))
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """The same rows, computed once before any later filter.
+
+    Spark pushes filters below projections by inlining the projected
+    expressions into the condition, which would evaluate the decoder again
+    for the filter.  Rows passing through a one-element ``inline`` come out
+    of a generator, which filters are not pushed through.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def fail_on_rejected(df: DataFrame, what: Column) -> DataFrame:

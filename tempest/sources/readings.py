@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempest.functions.numbers import parse_double, parse_int64, strip_spaces_tabs, strip_white
+from tempest.sources.csv import settle
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_TIMESTAMP = "bad_timestamp"
@@ -51,17 +52,14 @@ def classify_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
         .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
         .when(temp.isNull(), F.lit(BAD_TEMPERATURE))
     )
-    return df.withColumns(
-        {
-            "_fields": fields,
-        }
-    ).select(
+    parsed = df.select(
         "*",
-        F.get(F.col("_fields"), 0).alias("id"),
+        F.get(fields, 0).alias("id"),
         ts.alias("timestamp"),
         temp.alias("temperature"),
         reason.alias("reason"),
-    ).drop("_fields")
+    )
+    return settle(parsed)
 
 
 def _failure(reason: Column, where: Column) -> Column:

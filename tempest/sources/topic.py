@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempest.schemas import READING_SCHEMA, TOPIC_RECORD_SCHEMA
-from tempest.sources.csv import decode_record, encode_record
+from tempest.sources.csv import decode_records, encode_record
 
 BAD_UTF8 = "bad_utf8"
 
@@ -55,18 +55,16 @@ def _text(value: Column) -> Column:
 
 
 def _decode_columns(records: DataFrame) -> DataFrame:
-    messages = records.where(F.col("value").isNotNull())
-    text = _text(F.col("value"))
-    record, reason = decode_record(text, READING_SCHEMA)
-    reason = F.when(~F.is_valid_utf8(text), F.lit(BAD_UTF8)).otherwise(reason)
-    return messages.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("broker_time"),
-        F.make_valid_utf8(text).alias("value_text"),
-        record.alias("_r"),
-        reason.alias("reason"),
+    messages = records.where(F.col("value").isNotNull()).select(
+        "partition", "offset", F.col("timestamp").alias("broker_time"), _text(F.col("value")).alias("_raw")
     )
+    texts = messages.select(
+        "partition", "offset", "broker_time", "_raw", F.is_valid_utf8("_raw").alias("_utf8"),
+        F.make_valid_utf8("_raw").alias("value_text"),
+    )
+    decoded = decode_records(texts, "_raw", READING_SCHEMA, keep=["partition", "offset", "broker_time", "_utf8", "value_text"])
+    reason = F.when(~F.col("_utf8"), F.lit(BAD_UTF8)).otherwise(F.col("reason"))
+    return decoded.withColumn("reason", reason).drop("_utf8", "_raw")
 
 
 def decode_readings(records: DataFrame) -> DataFrame:
@@ -89,7 +87,7 @@ def decode_readings(records: DataFrame) -> DataFrame:
             )
         )
     )
-    return checked.select("partition", "offset", "broker_time", *[F.col("_r")[f.name].alias(f.name) for f in READING_SCHEMA.fields])
+    return checked.select("partition", "offset", "broker_time", *[f.name for f in READING_SCHEMA.fields])
 
 
 def bad_messages(records: DataFrame) -> DataFrame:
