@@ -139,6 +139,46 @@ def count_per_id(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("id").agg(F.count("id").alias("cnt"))
 
 
+def lines_window_counts(spark: SparkSession, folder: str, slide: str | None = None, sql: bool = False) -> DataFrame:
+    """Per-id counts in 10 s windows over sensor files read as a stream.
+
+    Lines are parsed strictly (a malformed line fails the query), stamped
+    with event time and a 1 s watermark, and grouped into tumbling windows,
+    or hopping ones when ``slide`` is given.  With ``sql`` the grouping runs
+    as a SQL statement over a named view of the stream.
+    """
+    from tempest.sources.readings import parse_lines
+    from tempest.sources.text import read_lines_stream
+
+    stream = read_lines_stream(spark, folder, max_files_per_trigger=1)
+    readings = parse_lines(stream, keep=[], where=F.concat_ws(": ", "file_name", "value"))
+    timed = with_event_time(readings.where(F.col("timestamp").isNotNull()), "timestamp", "ts", "1 second")
+    if sql:
+        timed.createOrReplaceTempView("sensor_stream")
+        return spark.sql(windows.hop_count_sql("sensor_stream", 10, 4))
+    return windows.window_count(timed, "10 seconds", slide)
+
+
+NUMBERED_LINES_DDL = "line_id BIGINT, file_name STRING, line_no BIGINT, value STRING, batch_id BIGINT"
+
+
+def lines_moving_count_avg(spark: SparkSession, numbered_table: str) -> DataFrame:
+    """Per parsed line, count and mean over it and up to two earlier lines of its id.
+
+    Reads the table written by :func:`tempest.sources.text.number_lines_stream`
+    as a stream, parses strictly, stamps event time with a 1 s watermark and
+    emits each line once, final, in ``(ts, line_id)`` order per id.
+    """
+    from tempest.sources.readings import parse_lines
+    from tempest.streaming.over_rows import moving_count_avg_stream
+
+    lines = spark.readStream.schema(NUMBERED_LINES_DDL).option("maxFilesPerTrigger", "1").parquet(numbered_table)
+    readings = parse_lines(lines, keep=["line_id"], where=F.concat_ws(": ", "file_name", "value"))
+    timed = with_event_time(readings.where(F.col("timestamp").isNotNull()), "timestamp", "ts", "1 second")
+    frame = moving_count_avg_stream(timed, "id", "ts", "line_id", "temperature", 2)
+    return frame.select("line_id", "id", "ts", "cnt", "avg_temperature")
+
+
 def read_csv_output(spark: SparkSession, folder: str, ddl: str | T.StructType) -> DataFrame:
     """Rows a streaming CSV sink has committed, read back with their schema."""
     schema = T._parse_datatype_string(ddl) if isinstance(ddl, str) else ddl
