@@ -122,7 +122,9 @@ def aggregate_by_key_stream(
     result_names = [f.name for f in agg.result_schema.fields]
     partial_schema = _partial_schema(df, agg, key)
     partials = df.select(key, value).mapInArrow(_partial(agg, key, value, partial_schema), partial_schema)
-    out_schema = T.StructType(list(_result_schema(df, agg, key).fields) + [T.StructField(version_col, T.LongType())])
+    doubles = [f.name for f in agg.result_schema.fields if isinstance(f.dataType, T.DoubleType)]
+    flags = [T.StructField(f"_nan_{d}", T.BooleanType()) for d in doubles]
+    out_schema = T.StructType(list(_result_schema(df, agg, key).fields) + [T.StructField(version_col, T.LongType())] + flags)
     state_schema = T.StructType(list(agg.state_schema.fields) + [T.StructField("_version", T.LongType())])
 
     def update(keys, batches, state):
@@ -138,12 +140,22 @@ def aggregate_by_key_stream(
                 acc = agg.merge(acc, row)
                 version += 1
         state.update((*acc, version))
-        rows = [(k, *r, version) for r in agg.emit(acc)]
-        yield pd.DataFrame(rows, columns=[key, *result_names, version_col])
-
-    return partials.groupBy(key).applyInPandasWithState(
+        rows = []
+        for r in agg.emit(acc):
+            named = dict(zip(result_names, r))
+            nan_flags = [named[d] is not None and named[d] != named[d] for d in doubles]
+            rows.append((k, *r, version, *nan_flags))
+        yield pd.DataFrame(rows, columns=[key, *result_names, version_col, *[f"_nan_{d}" for d in doubles]])
+
+    results = partials.groupBy(key).applyInPandasWithState(
         update, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout
     )
+    # pandas results lose NaN on the way to Arrow; the flags put it back.
+    from tempest.streaming.changelog import restore_nan
+
+    for d in doubles:
+        results = restore_nan(results, d, f"_nan_{d}")
+    return results
 
 
 def _avg_accumulate(acc, v):
