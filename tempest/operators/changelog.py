@@ -39,7 +39,8 @@ _UNB = Window.unboundedPreceding
 
 def _blocked(df: DataFrame, key: str, order: str, block_size: int) -> tuple[DataFrame, list[str], list[str]]:
     keyed, gk = with_group_keys(df, [key])
-    keyed = keyed.withColumn("_blk", F.floor(F.col(order) / block_size))
+    # Non-null, so both consumers of the blocked rows plan the same exchange and Spark reuses it.
+    keyed = keyed.withColumn("_blk", F.coalesce(F.floor(F.col(order) / block_size), F.lit(0).cast("bigint")))
     return keyed, gk, gk + ["_blk"]
 
 

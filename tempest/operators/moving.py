@@ -45,7 +45,11 @@ def with_frame(
     """
     keyed, gk = with_group_keys(df, keys)
     ts_second = F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / 1_000_000) if dict(df.dtypes)[ts].startswith("timestamp") else F.col(ts)
-    chunked = keyed.withColumns({"_cs": ts_second, "_cb": F.floor(F.col(tie) / block_size)})
+    # Non-null chunk keys let both consumers of the chunked rows share one exchange.
+    zero = F.lit(0).cast("bigint")
+    chunked = keyed.withColumns(
+        {"_cs": F.coalesce(ts_second.cast("bigint"), zero), "_cb": F.coalesce(F.floor(F.col(tie) / block_size), zero)}
+    )
     part = gk + ["_cs", "_cb"]
     order = [F.col(ts), F.col(tie)]
     w = Window.partitionBy(*part).orderBy(*order)
