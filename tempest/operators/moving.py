@@ -51,21 +51,24 @@ def with_frame(
         {"_cs": F.coalesce(ts_second.cast("bigint"), zero), "_cb": F.coalesce(F.floor(F.col(tie) / block_size), zero)}
     )
     part = gk + ["_cs", "_cb"]
-    order = [F.col(ts), F.col(tie)]
-    w = Window.partitionBy(*part).orderBy(*order)
+    w = Window.partitionBy(*part).orderBy(F.col(ts), F.col(tie))
     row = F.struct(*[F.col(c) for c in carry])
-    inner = chunked.select(
+    staged = chunked.withColumn("_row", row)
+    lags = [F.lag("_row", i).over(w) for i in range(preceding, 0, -1)]
+    inner = staged.select(
         "*",
-        F.collect_list(row).over(w.rowsBetween(-preceding, -1)).alias("_inner"),
-        F.collect_list(row).over(w.rowsBetween(-(preceding - 1), 0)).alias("_tail"),
-        F.row_number().over(w).alias("_rn"),
-        F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("_n"),
+        F.filter(F.array(*lags), lambda r: r.isNotNull()).alias("_inner"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_last_in_chunk"),
     )
-    tails = inner.where(F.col("_rn") == F.col("_n")).select(*part, "_tail")
-    per_key = Window.partitionBy(*gk).orderBy("_cs", "_cb").rowsBetween(-preceding, -1)
-    before = tails.select(*part, _last(F.flatten(F.collect_list("_tail").over(per_key)), preceding).alias("_before"))
+    # _inner plus the row itself, cut to the last rows, is what a chunk hands on.
+    tails = inner.where("_last_in_chunk").select(
+        *part, _last(F.concat(F.col("_inner"), F.array(F.col("_row"))), preceding).alias("_tail")
+    )
+    per_key = Window.partitionBy(*gk).orderBy("_cs", "_cb")
+    earlier = [F.coalesce(F.lag("_tail", i).over(per_key), F.array().cast(tails.schema["_tail"].dataType)) for i in range(preceding, 0, -1)]
+    before = tails.select(*part, _last(F.concat(*earlier), preceding).alias("_before"))
     joined = inner.join(before, on=part, how="inner")
-    frame = F.concat(_last(F.concat(F.col("_before"), F.col("_inner")), preceding), F.array(row))
+    frame = F.concat(_last(F.concat(F.col("_before"), F.col("_inner")), preceding), F.array(F.col("_row")))
     return joined.select(*df.columns, frame.alias(frame_col))
 
 

@@ -207,3 +207,39 @@ def test_topic_decoding_and_bad_messages(spark):
     assert sorted((r.offset, r.id, r.timestamp, r.temperature) for r in good.collect()) == [(0, "sensor_1", 1, 2.5), (1, "a,b", 2, None)]
     with pytest.raises(PySparkException, match="undecodable message"):
         decode_readings(records).collect()
+
+
+def test_quarantine_load_rerun_adds_nothing(spark, scratch_dir, lines_df):
+    from tempest.plans.lines import ingest_lines
+
+    root = tempfile.mkdtemp(dir=scratch_dir.replace("file:", ""))
+    first, bad = ingest_lines(lines_df, f"{root}/readings", f"{root}/quarantine")
+    n_good, n_bad = first.count(), bad.count()
+    again, bad_again = ingest_lines(lines_df, f"{root}/readings", f"{root}/quarantine")
+    assert (again.count(), bad_again.count()) == (n_good, n_bad)
+    assert n_good + n_bad == len(LINES)
+    report = {(r.line_id, r.reason) for r in parse.malformed_lines(lines_df, keep=["line_id"]).collect()}
+    assert {(r.line_id, r.reason) for r in bad_again.collect()} == report
+
+
+def test_stream_window_drops_late_rows_and_counts_them(spark, scratch_dir):
+    from tempest.functions.time import with_event_time
+    from tempest.operators.windows import window_count
+    from tempest.schemas import SEQ_READING_SCHEMA
+    from tempest.streaming import jobs
+
+    src = tempfile.mkdtemp(dir=scratch_dir.replace("file:", ""))
+    # one row per micro-batch: key a at seconds 101, 112, 103, 104, 110, then b at 999 to flush
+    rows = [(1, "a", 101, 1.0), (2, "a", 112, 1.0), (3, "a", 103, 1.0), (4, "a", 104, 1.0), (5, "a", 110, 1.0), (6, "b", 999, 1.0)]
+    for i, r in enumerate(rows):
+        spark.createDataFrame([r], SEQ_READING_SCHEMA).coalesce(1).write.mode("append").parquet(src + "/in")
+        for path in os.listdir(src + "/in"):
+            if path.startswith("part-") and os.path.getmtime(os.path.join(src, "in", path)) > 1_700_000_000:
+                os.utime(os.path.join(src, "in", path), (1_600_000_000 + i, 1_600_000_000 + i))
+    stream = jobs.read_readings_stream(spark, src + "/in", 1)
+    counts = window_count(with_event_time(stream, "timestamp", "ts", "1 second"), "10 seconds")
+    query = jobs.write_files(counts, src + "/out", src + "/ck")
+    query.awaitTermination()
+    got = sorted((r.id, r.window_end.second + 60 * r.window_end.minute, r.cnt) for r in spark.read.parquet(src + "/out").collect())
+    assert got == [("a", 110, 2), ("a", 120, 2)]
+    assert jobs.dropped_by_watermark(query) == 1
