@@ -44,6 +44,17 @@ def _blocked(df: DataFrame, key: str, order: str, block_size: int) -> tuple[Data
     return keyed, gk, gk + ["_blk"]
 
 
+def _key_from(df: DataFrame, key: str, gk: list[str]) -> Column:
+    """The key rebuilt from its non-null stand-ins.
+
+    Reading the key back from the stand-ins (rather than from the input
+    column) leaves both consumers of the windowed rows with the same
+    columns, so Spark plans one shuffle for them.
+    """
+    key_type = dict((f.name, f.dataType) for f in df.schema.fields)[key]
+    return F.when(F.col(gk[1]), F.lit(None).cast(key_type)).otherwise(F.col(gk[0])).alias(key)
+
+
 def _entry(is_add: bool, step: Column, key: str, values: dict[str, Column]) -> Column:
     return F.struct(
         F.lit(is_add).alias("is_add"),
@@ -98,7 +109,6 @@ def avg_log(
     w = Window.partitionBy(*part).orderBy(order)
     run = keyed.select(
         *part,
-        key,
         order,
         F.sum(value).over(w.rowsBetween(_UNB, 0)).alias("_s"),
         F.count(value).over(w.rowsBetween(_UNB, 0)).alias("_c"),
@@ -125,7 +135,7 @@ def avg_log(
         _mean(_sum(F.col("_pre_s"), F.col("_ps")), F.col("_pre_c") + F.col("_pc"))
     )
     step = (F.col("_pre_rows") + F.col("_rn")).cast("bigint")
-    staged = joined.select(key, step.alias("_step"), after.alias("_after"), before.alias("_before"))
+    staged = joined.select(_key_from(df, key, gk), step.alias("_step"), after.alias("_after"), before.alias("_before"))
     st = F.col("_step")
     entries = (
         F.when(st == 1, F.array(_entry(True, st, key, {out: F.col("_after")})))
@@ -160,7 +170,7 @@ def top2_log(
     keyed = keyed.withColumn("_v", usable_for_top(F.col(value)))
     w = Window.partitionBy(*part).orderBy(order)
     run = keyed.select(
-        *part, key, order, "_v", F.max("_v").over(w.rowsBetween(_UNB, -1)).alias("_m"), F.row_number().over(w).alias("_rn")
+        *part, order, "_v", F.max("_v").over(w.rowsBetween(_UNB, -1)).alias("_m"), F.row_number().over(w).alias("_rn")
     )
     second_candidate = F.when(F.col("_v").isNotNull() & F.col("_m").isNotNull(), F.least(F.col("_v"), F.col("_m")))
     run = run.withColumns(
@@ -187,7 +197,9 @@ def top2_log(
     b1 = F.when(first_row, F.col("_pre_f")).otherwise(p1)
     b2 = F.when(first_row, F.col("_pre_s2")).otherwise(p2)
     step = (F.col("_pre_rows") + F.col("_rn")).cast("bigint")
-    staged = joined.select(key, step.alias("_step"), a1.alias("_a1"), a2.alias("_a2"), b1.alias("_b1"), b2.alias("_b2"))
+    staged = joined.select(
+        _key_from(df, key, gk), step.alias("_step"), a1.alias("_a1"), a2.alias("_a2"), b1.alias("_b1"), b2.alias("_b2")
+    )
     st = F.col("_step")
 
     def rank_row(is_add: bool, v: str, r: int) -> Column:

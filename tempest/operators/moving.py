@@ -51,9 +51,12 @@ def with_frame(
         {"_cs": F.coalesce(ts_second.cast("bigint"), zero), "_cb": F.coalesce(F.floor(F.col(tie) / block_size), zero)}
     )
     part = gk + ["_cs", "_cb"]
-    w = Window.partitionBy(*part).orderBy(F.col(ts), F.col(tie))
-    row = F.struct(*[F.col(c) for c in carry])
-    staged = chunked.withColumn("_row", row)
+    # Every input column rides in the row struct, so both consumers of the
+    # chunked rows read the same columns and Spark plans one shuffle for them.
+    fields = list(dict.fromkeys([*df.columns, *carry]))
+    row = F.struct(*[F.col(c) for c in fields])
+    staged = chunked.select(*part, F.col(ts).alias("_ts"), F.col(tie).alias("_tie"), row.alias("_row"))
+    w = Window.partitionBy(*part).orderBy(F.col("_ts"), F.col("_tie"))
     lags = [F.lag("_row", i).over(w) for i in range(preceding, 0, -1)]
     inner = staged.select(
         "*",
@@ -69,7 +72,7 @@ def with_frame(
     before = tails.select(*part, _last(F.concat(*earlier), preceding).alias("_before"))
     joined = inner.join(before, on=part, how="inner")
     frame = F.concat(_last(F.concat(F.col("_before"), F.col("_inner")), preceding), F.array(F.col("_row")))
-    return joined.select(*df.columns, frame.alias(frame_col))
+    return joined.select(*[F.col("_row")[c].alias(c) for c in df.columns], frame.alias(frame_col))
 
 
 def frame_count(frame: Column, field: str) -> Column:
