@@ -431,3 +431,49 @@ def user_avg_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_top2_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two highest temperatures per id by a user table aggregate."""
     return aggregate_by_key(readings(spark, data_dir), top2_aggregate, "id", "temperature")
+
+
+# --- data-quality reports ----------------------------------------------------
+
+DEVICE_ERROR_CODE = -999.9
+
+DEVICE_ERROR_COUNTS_SQL = """
+SELECT id, CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS day,
+       count(*) FILTER (WHERE temperature = -999.9) AS error_cnt, count(*) AS total_cnt
+FROM readings WHERE "timestamp" IS NOT NULL GROUP BY ALL
+"""
+
+
+def device_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per id and UTC day: readings carrying the device error code -999.9, and all readings."""
+    r = readings(spark, data_dir).where(F.col("timestamp").isNotNull())
+    day = F.to_date(F.timestamp_seconds("timestamp")).alias("day")
+    is_error = (F.col("temperature") == DEVICE_ERROR_CODE).cast("int")
+    return r.groupBy("id", day).agg(
+        F.coalesce(F.sum(is_error), F.lit(0)).cast("bigint").alias("error_cnt"), F.count(F.lit(1)).alias("total_cnt")
+    )
+
+
+REPEATED_READINGS_REPORT_SQL = """
+SELECT seq, id, "timestamp", temperature, first_seq FROM (
+  SELECT seq, id, "timestamp", temperature,
+         min(seq) OVER (PARTITION BY id, "timestamp", temperature) AS first_seq FROM readings)
+WHERE seq > first_seq
+"""
+
+
+def repeated_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that repeat an earlier reading's id, timestamp and temperature.
+
+    Each repeat is listed with the ``seq`` of the first reading it repeats.
+    Groups compare null-safely (null equals null, NaN equals NaN).  The
+    first ``seq`` per group comes from a partial aggregate, joined back.
+    """
+    r = readings(spark, data_dir)
+    first = r.groupBy("id", "timestamp", "temperature").agg(F.min("seq").alias("first_seq"))
+    right = first.select(
+        F.col("id").alias("_i"), F.col("timestamp").alias("_t"), F.col("temperature").alias("_v"), "first_seq"
+    )
+    cond = [r["id"].eqNullSafe(right["_i"]), r["timestamp"].eqNullSafe(right["_t"]), r["temperature"].eqNullSafe(right["_v"])]
+    joined = r.join(right, on=cond, how="inner")
+    return joined.where(F.col("seq") > F.col("first_seq")).select("seq", "id", "timestamp", "temperature", "first_seq")

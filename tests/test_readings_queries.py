@@ -38,6 +38,8 @@ CASES = [
     (q.user_split_function_df, q.SPLIT_WORDS_SQL),
     (q.user_avg_aggregate, q.GROUP_AVG_SQL),
     (q.user_top2_aggregate, q.TOP2_PER_KEY_SQL),
+    (q.device_error_counts, q.DEVICE_ERROR_COUNTS_SQL),
+    (q.repeated_readings_report, q.REPEATED_READINGS_REPORT_SQL),
 ]
 
 
