@@ -75,16 +75,31 @@ def with_frame(
     return joined.select(*[F.col("_row")[c].alias(c) for c in df.columns], frame.alias(frame_col))
 
 
-def frame_count(frame: Column, field: str) -> Column:
-    """Rows of the frame whose ``field`` is not null."""
-    return F.size(F.filter(frame, lambda r: r[field].isNotNull())).cast("bigint")
+def frame_count(frame: Column, field: str, size: int | None = None) -> Column:
+    """Rows of the frame whose ``field`` is not null.
 
-
-def frame_mean(frame: Column, field: str) -> Column:
-    """Mean of the frame's non-null ``field`` values, oldest first; null if none."""
-    values = F.transform(F.filter(frame, lambda r: r[field].isNotNull()), lambda r: r[field].cast("double"))
-    total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-    return F.when(F.size(values) > 0, total / F.size(values))
+    With ``size`` (the largest frame) the count is unrolled into plain
+    expressions that whole-stage code generation compiles.
+    """
+    if size is None:
+        return F.size(F.filter(frame, lambda r: r[field].isNotNull())).cast("bigint")
+    total = F.lit(0).cast("bigint")
+    for i in range(size):
+        total = total + F.when(F.get(frame, i)[field].isNotNull(), F.lit(1)).otherwise(F.lit(0))
+    return total
+
+
+def frame_mean(frame: Column, field: str, size: int | None = None) -> Column:
+    """Mean of the frame's non-null ``field`` values, summed oldest first; null if none."""
+    if size is None:
+        values = F.transform(F.filter(frame, lambda r: r[field].isNotNull()), lambda r: r[field].cast("double"))
+        total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+        return F.when(F.size(values) > 0, total / F.size(values))
+    running = F.lit(None).cast("double")
+    for i in range(size):
+        v = F.get(frame, i)[field].cast("double")
+        running = F.when(v.isNull(), running).when(running.isNull(), v).otherwise(running + v)
+    return running / frame_count(frame, field, size)
 
 
 def moving_count_avg(
@@ -100,8 +115,8 @@ def moving_count_avg(
     framed = with_frame(df.where(F.col(ts).isNotNull()), [key], ts, tie, [key, value], preceding, block_size)
     return framed.select(
         *df.columns,
-        frame_count(F.col("frame"), key).alias("cnt"),
-        frame_mean(F.col("frame"), value).alias("avg_temperature"),
+        frame_count(F.col("frame"), key, preceding + 1).alias("cnt"),
+        frame_mean(F.col("frame"), value, preceding + 1).alias("avg_temperature"),
     )
 
 
