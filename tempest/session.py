@@ -34,14 +34,23 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises when neither ``spark.checkpoint.dir`` nor a SparkContext
-    checkpoint folder is set: a job needing durable files must be told where
-    the cluster keeps them.
+    On a cluster, raises when ``spark.checkpoint.dir`` is unset: a job
+    needing durable files must be told where the cluster keeps them.  A
+    local-mode session, whose executors share the driver's disk, gets a
+    fresh folder of its own, recorded in the session's setting.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
+        sc = spark.sparkContext
+        existing = sc._jsc.sc().getCheckpointDir()
+        root = existing.get() if existing.isDefined() else None
+        if not root and sc.master.startswith("local"):
+            import tempfile
+
+            root = tempfile.mkdtemp(prefix="tempest-local-") + "/checkpoints"
+            sc.setCheckpointDir(root)
+        if root:
+            spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not root:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors; "

@@ -18,19 +18,23 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def scratch_dir(spark):
-    return spark.conf.get("spark.checkpoint.dir")
+    root = spark.conf.get("spark.checkpoint.dir")
+    path = root[len("file:"):] if root.startswith("file:") else root
+    os.makedirs(path, exist_ok=True)
+    return tempfile.mkdtemp(prefix="tempest-tests-", dir=path)
 
 
 def data_dir(name: str) -> str:
