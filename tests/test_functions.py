@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tempest.functions import scaled_string_hash, split_pieces, utf16_length
-from tempest.functions.user import jvm_hash, register_scaled_hash, scaled_hash, split_udtf, split_words
+from tempest.functions.user import jvm_hash, register_scaled_hash, register_split, scaled_hash, split_udtf, split_words
 
 HASHES = [
     ("", 0),
@@ -79,3 +79,20 @@ def test_user_split_function_equals_native(spark, words):
         .collect()
     )
     assert sorted(lateral, key=str) == sorted(native, key=str)
+
+
+def test_user_split_function_on_a_stream(spark, scratch_dir):
+    import tempfile
+
+    from tempest.schemas import SEQ_READING_SCHEMA
+
+    src = tempfile.mkdtemp(dir=scratch_dir)
+    rows = [(1, "a__b", 1, 1.0), (2, "___", 2, 2.0), (3, None, 3, 3.0), (4, "😀_x_", 4, 4.0)]
+    spark.createDataFrame(rows, SEQ_READING_SCHEMA).write.parquet(src + "/in")
+    register_split(spark, "split_words", "_")
+    spark.readStream.schema(SEQ_READING_SCHEMA).parquet(src + "/in").createOrReplaceTempView("sensor_stream")
+    out = spark.sql("SELECT seq, id, t.word, t.length FROM sensor_stream, LATERAL split_words(id) t")
+    query = out.writeStream.format("memory").queryName("split_stream").trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = sorted(tuple(r) for r in spark.sql("SELECT * FROM split_stream").collect())
+    assert got == [(1, "a__b", "", 0), (1, "a__b", "a", 1), (1, "a__b", "b", 1), (4, "😀_x_", "x", 1), (4, "😀_x_", "😀", 2)]
