@@ -101,6 +101,7 @@ def test_retract_logs_net_to_final_results(odd_readings):
 
 
 def test_top_n_edge_cases(spark):
+    # Made-up readings for the test: repeated maxima, NaN, infinities, nulls, a null id.
     rows = [("a", 5.0), ("a", 5.0), ("a", 1.0), ("b", -3.0), ("c", NAN), ("c", 2.0), ("d", NAN), ("e", None),
             ("f", float("-inf")), ("g", float("inf")), (None, 4.0)]
     df = spark.createDataFrame(rows, "id string, temperature double")

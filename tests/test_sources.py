@@ -17,6 +17,7 @@ from tempest.sources.topic import bad_messages, decode_readings, encode_messages
 
 NAN = float("nan")
 
+# Made-up sensor lines for the test, many of them malformed on purpose.
 LINES = [
     ("a,1,2.5,extra", None, ("a", 1, 2.5)),
     (",1,2", None, ("", 1, 2.0)),
@@ -78,6 +79,7 @@ def test_quarantine_equals_report(spark, lines_df):
     assert len(report) + good == len(LINES)
 
 
+# Made-up CSV records for the test, several deliberately broken.
 CSV = [
     ('"a,b",1,2', None, ("a,b", 1, 2.0)),
     ('"",1,2', None, ("", 1, 2.0)),
@@ -151,6 +153,7 @@ def _write(root, name, data: bytes):
 
 
 def test_text_folder_lines_and_numbers(spark, scratch_dir):
+    # Made-up files for the test: CRLF ends, an empty line, a lone carriage return, Unicode.
     root = tempfile.mkdtemp(dir=scratch_dir.replace("file:", ""))
     _write(root, "in/2025-03-03/a.txt", b"x,1,2\r\n\r\nmid\rdle\n  sp  \n")
     _write(root, "in/2025-03-04/b.txt", "温度,2,3\nlast".encode())
@@ -193,6 +196,7 @@ def test_topic_decoding_and_bad_messages(spark):
     from datetime import datetime
 
     t = datetime(2025, 3, 3)
+    # Made-up topic messages for the test, one with invalid UTF-8 and one cut short.
     rows = [
         (None, b"sensor_1,1,2.5", "sensor", 0, 0, t, 0),
         (b"k", b'"a,b",2,', "sensor", 0, 1, t, 0),
