@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempest.functions.strings import scaled_string_hash
-from tempest.functions.time import with_event_time, with_processing_time
+from tempest.functions.time import utc_day, with_event_time, with_processing_time
 from tempest.functions.user import register_scaled_hash, register_split, split_udtf
 from tempest.operators import aggregates, changelog, lateness, lateral, moving, windows
 from tempest.operators.user_aggregates import aggregate_by_key, mean_aggregate, top2_aggregate
@@ -278,7 +278,7 @@ FROM slots s LEFT JOIN ranked r ON s.id IS NOT DISTINCT FROM r.id AND s.day = r.
 def daily_top2_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two ranked rows per id and UTC day, padded with the lowest double."""
     r = readings(spark, data_dir).where(F.col("timestamp").isNotNull())
-    days = r.select("id", F.to_date(F.timestamp_seconds("timestamp")).alias("day"), "temperature")
+    days = r.select("id", utc_day("timestamp").alias("day"), "temperature")
     return aggregates.top_n(days, ["id", "day"], "temperature", n=2, pad=True)
 
 
@@ -447,7 +447,7 @@ FROM readings WHERE "timestamp" IS NOT NULL GROUP BY ALL
 def device_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id and UTC day: readings carrying the device error code -999.9, and all readings."""
     r = readings(spark, data_dir).where(F.col("timestamp").isNotNull())
-    day = F.to_date(F.timestamp_seconds("timestamp")).alias("day")
+    day = utc_day("timestamp").alias("day")
     is_error = (F.col("temperature") == DEVICE_ERROR_CODE).cast("int")
     return r.groupBy("id", day).agg(
         F.coalesce(F.sum(is_error), F.lit(0)).cast("bigint").alias("error_cnt"), F.count(F.lit(1)).alias("total_cnt")
