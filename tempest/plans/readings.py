@@ -477,3 +477,35 @@ def repeated_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     cond = [r["id"].eqNullSafe(right["_i"]), r["timestamp"].eqNullSafe(right["_t"]), r["temperature"].eqNullSafe(right["_v"])]
     joined = r.join(right, on=cond, how="inner")
     return joined.where(F.col("seq") > F.col("first_seq")).select("seq", "id", "timestamp", "temperature", "first_seq")
+
+
+GAP_SECONDS = 15 * 60
+
+SENSOR_GAPS_REPORT_SQL = """
+SELECT seq, id, make_timestamp("timestamp" * 1000000) AS ts, make_timestamp(prev * 1000000) AS prev_ts,
+       "timestamp" - prev AS gap_seconds
+FROM (SELECT seq, id, "timestamp",
+             lag("timestamp") OVER (PARTITION BY id ORDER BY "timestamp", seq) AS prev
+      FROM readings WHERE "timestamp" IS NOT NULL)
+WHERE "timestamp" - prev > 900
+"""
+
+
+def sensor_gaps_report(spark: SparkSession, data_dir: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Readings that follow their id's previous reading (event-time order) by more than ``gap_seconds``.
+
+    Silent stretches point at a sensor or gateway that stopped sending.  The
+    previous reading comes from the chunked frame of :mod:`tempest.operators.moving`,
+    so a busy sensor is not gathered into one task.
+    """
+    r = readings(spark, data_dir).where(F.col("timestamp").isNotNull()).select("seq", "id", "timestamp")
+    framed = moving.with_frame(r, ["id"], "timestamp", "seq", ["timestamp"], preceding=1)
+    prev = F.when(F.size("frame") == 2, F.col("frame")[0]["timestamp"])
+    gaps = framed.select("seq", "id", "timestamp", prev.alias("prev"))
+    return gaps.where(F.col("timestamp") - F.col("prev") > gap_seconds).select(
+        "seq",
+        "id",
+        F.timestamp_seconds("timestamp").alias("ts"),
+        F.timestamp_seconds("prev").alias("prev_ts"),
+        (F.col("timestamp") - F.col("prev")).alias("gap_seconds"),
+    )

@@ -40,6 +40,7 @@ CASES = [
     (q.user_top2_aggregate, q.TOP2_PER_KEY_SQL),
     (q.device_error_counts, q.DEVICE_ERROR_COUNTS_SQL),
     (q.repeated_readings_report, q.REPEATED_READINGS_REPORT_SQL),
+    (q.sensor_gaps_report, q.SENSOR_GAPS_REPORT_SQL),
 ]
 
 
