@@ -150,3 +150,16 @@ def test_late_readings_equal_brute_force(odd_readings, block):
         top = ts if top is None else max(top, ts)
     got = {r.seq: r.lateness_seconds for r in lateness.late_readings(odd_readings, block_size=block).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("block", [1, 3])
+def test_one_row_frame_equals_lag(spark, odd_readings, block):
+    timed = odd_readings.where("timestamp IS NOT NULL").select("seq", "id", "timestamp")
+    framed = moving.with_frame(timed, ["id"], "timestamp", "seq", ["timestamp"], preceding=1, block_size=block)
+    got = {r.seq: (r.frame[0]["timestamp"] if len(r.frame) == 2 else None) for r in framed.collect()}
+    timed.createOrReplaceTempView("timed_lag")
+    want = {
+        r.seq: r.prev
+        for r in spark.sql("SELECT seq, lag(timestamp) OVER (PARTITION BY id ORDER BY timestamp, seq) AS prev FROM timed_lag").collect()
+    }
+    assert got == want
