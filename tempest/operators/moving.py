@@ -102,6 +102,9 @@ def frame_mean(frame: Column, field: str, size: int | None = None) -> Column:
     return running / frame_count(frame, field, size)
 
 
+DEFAULT_HOT_ROWS = 1 << 22
+
+
 def moving_count_avg(
     df: DataFrame,
     key: str = "id",
@@ -110,14 +113,34 @@ def moving_count_avg(
     value: str = "temperature",
     preceding: int = 2,
     block_size: int = DEFAULT_BLOCK,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
-    """Per row: ``cnt`` of non-null keys and mean ``value`` over its frame."""
-    framed = with_frame(df.where(F.col(ts).isNotNull()), [key], ts, tie, [key, value], preceding, block_size)
-    return framed.select(
+    """Per row: ``cnt`` of non-null keys and mean ``value`` over its frame.
+
+    Keys with more than ``hot_rows`` rows take the chunked frame of
+    :func:`with_frame`; the others, each bounded by ``hot_rows``, take a
+    plain ``ROWS`` window per key.  The table of hot keys comes from a
+    partial count and holds at most (rows / ``hot_rows``) keys, so it is
+    broadcast to split the input.
+    """
+    timed = df.where(F.col(ts).isNotNull())
+    keyed, gk = with_group_keys(timed, [key])
+    counts = keyed.groupBy(*gk).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = F.broadcast(counts.where(F.col("_rows") > hot_rows).select(*gk))
+    hot_rows_df = keyed.join(hot, on=gk, how="left_semi").drop(*gk)
+    cold_rows_df = keyed.join(hot, on=gk, how="left_anti").drop(*gk)
+
+    framed = with_frame(hot_rows_df, [key], ts, tie, [key, value], preceding, block_size)
+    chunked = framed.select(
         *df.columns,
         frame_count(F.col("frame"), key, preceding + 1).alias("cnt"),
         frame_mean(F.col("frame"), value, preceding + 1).alias("avg_temperature"),
     )
+    w = Window.partitionBy(key).orderBy(F.col(ts), F.col(tie)).rowsBetween(-preceding, 0)
+    plain = cold_rows_df.select(
+        *df.columns, F.count(key).over(w).alias("cnt"), F.avg(value).over(w).alias("avg_temperature")
+    )
+    return plain.unionByName(chunked)
 
 
 def moving_count_avg_sql(view: str, preceding: int = 2) -> str:

@@ -116,10 +116,10 @@ def test_top_n_edge_cases(spark):
     assert unpadded == {("a", 1), ("a", 2), ("a", 3), ("b", 1), ("c", 1), ("g", 1), (None, 1)}
 
 
-@pytest.mark.parametrize("block", [2, 1 << 20])
-def test_moving_frame_equals_sql_window(spark, odd_readings, block):
+@pytest.mark.parametrize("block,hot", [(2, 0), (1 << 20, 0), (2, 100), (2, 1 << 22)])
+def test_moving_frame_equals_sql_window(spark, odd_readings, block, hot):
     timed = odd_readings.where("timestamp IS NOT NULL").withColumn("ts", F.timestamp_seconds("timestamp"))
-    got = moving.moving_count_avg(timed, block_size=block).select("seq", "cnt", "avg_temperature").collect()
+    got = moving.moving_count_avg(timed, block_size=block, hot_rows=hot).select("seq", "cnt", "avg_temperature").collect()
     timed.createOrReplaceTempView("timed")
     want = spark.sql(
         "SELECT seq, count(id) OVER w AS cnt, avg(temperature) OVER w AS avg_temperature FROM timed "
@@ -135,7 +135,7 @@ def test_moving_frame_breaks_ties_by_seq(spark):
     rows = [(1, "a", 101, 1.0), (2, "a", 100, 2.0), (3, "a", 102, 3.0), (4, "a", 100, 4.0)]
     df = spark.createDataFrame(rows, "seq long, id string, timestamp long, temperature double")
     timed = df.withColumn("ts", F.timestamp_seconds("timestamp"))
-    got = {r.seq: (r.cnt, r.avg_temperature) for r in moving.moving_count_avg(timed, block_size=1).collect()}
+    got = {r.seq: (r.cnt, r.avg_temperature) for r in moving.moving_count_avg(timed, block_size=1, hot_rows=0).collect()}
     # event-time order: seq 2 (100), 4 (100), 1 (101), 3 (102)
     assert got == {2: (1, 2.0), 4: (2, 3.0), 1: (3, 7.0 / 3), 3: (3, 8.0 / 3)}
 
