@@ -82,19 +82,19 @@ def _match(got, want, value_at):
     assert not bad, bad[:5]
 
 
-@pytest.mark.parametrize("block", [3, 50, 1 << 20])
-def test_change_logs_equal_brute_force(odd_readings, block):
+@pytest.mark.parametrize("block,hot", [(3, 0), (50, 0), (1 << 20, 0), (3, 100), (3, 1 << 40)])
+def test_change_logs_equal_brute_force(odd_readings, block, hot):
     rows = [(r.seq, r.id, r.temperature) for r in odd_readings.select("seq", "id", "temperature").collect()]
     count, avg, top = _fold_logs(rows)
-    got_count = [tuple(r) for r in changelog.count_log(odd_readings, block_size=block).collect()]
+    got_count = [tuple(r) for r in changelog.count_log(odd_readings, block_size=block, hot_rows=hot).collect()]
     assert sorted(got_count, key=str) == sorted(count, key=str)
-    _match([tuple(r) for r in changelog.avg_log(odd_readings, block_size=block).collect()], avg, 3)
-    got_top = [tuple(r) for r in changelog.top2_log(odd_readings, block_size=block).collect()]
+    _match([tuple(r) for r in changelog.avg_log(odd_readings, block_size=block, hot_rows=hot).collect()], avg, 3)
+    got_top = [tuple(r) for r in changelog.top2_log(odd_readings, block_size=block, hot_rows=hot).collect()]
     _match([(a, s, k, r, v) for a, s, k, v, r in got_top], [(a, s, k, r, v) for a, s, k, v, r in top], 4)
 
 
 def test_retract_logs_net_to_final_results(odd_readings):
-    log = changelog.count_log(odd_readings, block_size=7)
+    log = changelog.count_log(odd_readings, block_size=7, hot_rows=0)
     net = log.groupBy("id").agg(F.sum(F.when(F.col("is_add"), F.col("cnt")).otherwise(-F.col("cnt"))).alias("cnt"))
     final = aggregates.group_count(odd_readings)
     assert sorted(net.collect(), key=str) == sorted(final.collect(), key=str)
