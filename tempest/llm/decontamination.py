@@ -67,6 +67,36 @@ def _blocks(items: DataFrame, key: str, text: str) -> Iterator[list[tuple]]:
         yield block
 
 
+class _Matcher:
+    """Finds the items of a block in slices of a table of documents."""
+
+    def __init__(self, block: list[tuple], text: str, threshold: float):
+        self.block, self.text, self.threshold = block, text, threshold
+        self.wanted = [shingles(t) for _, t in block]
+        self.least, self.item = minimum_hashes([t for _, t in block], threshold)
+        # Nearly all shingles of documents are ruled out by their first 20 bits.
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[(self.least >> np.uint64(44)).astype(np.int64)] = True
+
+    def __call__(self, part: pa.RecordBatch) -> list[tuple]:
+        """Row, item key, shingles of the item, shared shingles and their share, for all matches."""
+        texts = part.column(self.text)
+        hashes, offsets = shingle_hashes(*word_hashes(*text_bytes(texts)), SHINGLE)
+        maybe = np.flatnonzero(self.seen[(hashes >> np.uint64(44)).astype(np.int64)])
+        first = np.searchsorted(self.least, hashes[maybe], "left")
+        count = np.searchsorted(self.least, hashes[maybe], "right") - first
+        rows = np.searchsorted(offsets, maybe, "right") - 1
+        pairs = {(r, int(self.item[f + k])) for r, f, n in zip(rows.tolist(), first.tolist(), count.tolist()) for k in range(n)}
+        out, row, own = [], None, set()
+        for r, i in sorted(pairs):
+            if r != row:
+                row, own = r, shingles(texts[r].as_py())
+            shared, total = len(self.wanted[i] & own), len(self.wanted[i])
+            if shared >= self.threshold * total - 1e-9:
+                out.append((r, self.block[i][0], total, shared, shared / total))
+        return out
+
+
 def find_items(
     docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text",
     threshold: float = THRESHOLD,
@@ -81,44 +111,40 @@ def find_items(
     """
     kinds = docs.schema[key].dataType.simpleString(), items.schema[item_key].dataType.simpleString()
     schema = f"`{key}` {kinds[0]}, `{item_key}` {kinds[1]}, item_shingles int, shared_shingles int, containment double"
-    source, empty = docs.select(f"`{key}`", f"`{text}`"), docs.sparkSession.createDataFrame([], schema)
+    source, found = docs.select(f"`{key}`", f"`{text}`"), docs.sparkSession.createDataFrame([], schema)
 
-    def matcher(block: list[tuple]):
+    def pairs_of(block: list[tuple]):
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            wanted = [shingles(t) for _, t in block]
-            least, item = minimum_hashes([t for _, t in block], threshold)
-            # Nearly all shingles of documents are ruled out by their first 20 bits.
-            seen = np.zeros(1 << 20, bool)
-            seen[(least >> np.uint64(44)).astype(np.int64)] = True
+            matcher = _Matcher(block, text, threshold)
             for part in slices(batches, text):
-                words, offsets = word_hashes(*text_bytes(part.column(text)))
-                hashes, offsets = shingle_hashes(words, offsets, SHINGLE)
-                maybe = np.flatnonzero(seen[(hashes >> np.uint64(44)).astype(np.int64)])
-                first = np.searchsorted(least, hashes[maybe], "left")
-                count = np.searchsorted(least, hashes[maybe], "right") - first
-                rows = np.searchsorted(offsets, maybe, "right") - 1
-                pairs = {(r, int(item[f + k])) for r, f, n in zip(rows.tolist(), first.tolist(), count.tolist()) for k in range(n)}
-                out, row, own = [], None, set()
-                for r, i in sorted(pairs):
-                    if r != row:
-                        row, own = r, shingles(part.column(text)[r].as_py())
-                    shared = len(wanted[i] & own)
-                    if shared >= threshold * len(wanted[i]) - 1e-9:
-                        out.append((r, block[i][0], len(wanted[i]), shared, shared / len(wanted[i])))
-                if out:
-                    r, i, n, shared, share = zip(*out)
-                    columns = [part.column(key).take(pa.array(r)), pa.array(i), pa.array(n, pa.int32()), pa.array(shared, pa.int32()), pa.array(share)]
+                if out := matcher(part):
+                    row, item, total, shared, share = zip(*out)
+                    columns = [part.column(key).take(pa.array(row)), pa.array(item)]
+                    columns += [pa.array(total, pa.int32()), pa.array(shared, pa.int32()), pa.array(share)]
                     yield pa.RecordBatch.from_arrays(columns, names=[key, item_key, "item_shingles", "shared_shingles", "containment"])
 
         return match
 
-    found = empty
     for block in _blocks(items, item_key, item_text):
-        found = found.unionByName(source.mapInArrow(matcher(block), schema))
+        found = found.unionByName(source.mapInArrow(pairs_of(block), schema))
     return found
 
 
-def clean(docs: DataFrame, items: DataFrame, key: str = "doc_id", **names) -> DataFrame:
-    """The documents that hold none of the items, with all their columns; those without a key stay."""
-    held = find_items(docs, items, key, **names).select(F.col(f"`{key}`").alias("_held")).distinct()
-    return docs.join(held, F.col(f"`{key}`") == F.col("_held"), "left_anti")
+def without_items(
+    docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text", threshold: float = THRESHOLD
+) -> DataFrame:
+    """The documents that hold none of the items, with all their columns; rules as in ``find_items``."""
+
+    def rest_of(block: list[tuple]):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matcher = _Matcher(block, text, threshold)
+            for part in slices(batches, text):
+                clean = np.ones(part.num_rows, bool)
+                clean[[m[0] for m in matcher(part)]] = False
+                yield part.filter(pa.array(clean))
+
+        return keep
+
+    for block in _blocks(items, item_key, item_text):
+        docs = docs.mapInArrow(rest_of(block), docs.schema)
+    return docs

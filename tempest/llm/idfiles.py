@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tempest.llm.checkpoints import share_checkpoints
 from tempest.llm.text import slices
 from tempest.llm.tokens import encoder
-from tempest.session import checkpoint_root, work_dir
+from tempest.session import work_dir
 
 MAGIC = b"TID1"
 #: A block ends after the document with which it reaches this many tokens.
@@ -150,8 +151,7 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
     The rows are written once to the checkpoint folder, so each file is read once.
     """
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    share_checkpoints(spark)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

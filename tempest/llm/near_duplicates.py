@@ -24,12 +24,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempest.llm.checkpoints import share_checkpoints
 from tempest.llm.components import components
 from tempest.llm.text import shingle_hashes, slices, text_bytes, word_hashes
-from tempest.session import checkpoint_root
 
 SHINGLE = 5
 THRESHOLD = 0.75
@@ -183,7 +183,7 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     Rows with a null key take part; a component of only such rows has a null id.  Rows that
     repeat a key are texts of their own.  ``threshold`` counts in whole percent.
     """
-    _share_checkpoints(docs.sparkSession)
+    share_checkpoints(docs.sparkSession)
     rows = with_set(docs, key, text).checkpoint()
     sets = shared_sets(docs, text, threshold).checkpoint()
     found = set_components(sets, threshold)
@@ -197,6 +197,13 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     return joined.select(f"`{key}`", "n_shingles", F.when(F.col("set_id").isNull(), F.col(f"`{key}`")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _share_checkpoints(spark: SparkSession) -> None:
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+def without_near_duplicates(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """One row of each group of near duplicates, the first in the table, and all other rows.
+
+    Rows are told apart by their place, so repeated or null keys don't matter;
+    ``docs`` must give its rows in the same order when read again, as files do.
+    """
+    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = near_duplicate_components(placed, "_row", text, threshold)
+    first = groups.where("_row = component_id").select("_row")
+    return placed.join(first, "_row", "left_semi").select(*(f"`{c}`" for c in docs.columns))

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempest.llm.checkpoints import share_checkpoints
 from tempest.llm.text import slices
 from tempest.llm.tokens import encoder
-from tempest.session import checkpoint_root
 
 #: Pieces that one task packs; a group's last sequence may stay partly empty.
 GROUP_PIECES = 16_384
@@ -162,8 +162,7 @@ def pack(parts: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     repeats no tokenizing.
     """
     spark = parts.sparkSession
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    share_checkpoints(spark)
     size = F.coalesce(F.col(f"`{length}`"), F.lit(0)).cast("long")
     fixed = parts.drop("sequence_id", "offset").checkpoint()
     numbered = fixed.select("*", F.monotonically_increasing_id().alias("_row"), size.alias("_size"))

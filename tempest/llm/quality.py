@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tempest.llm.checkpoints import share_checkpoints
+from tempest.sources.csv import settle
+
 SPACE = "[\\x20\\x09-\\x0D]+"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 MARKS = "[#*$%&|<>]"
@@ -22,6 +25,8 @@ REACH = 4.0
 LEAST_REACH = {"mark_share": 0.03, "capital_share": 0.15}
 #: Groups with fewer texts take the sketch of their language, merged from its groups.
 LEAST_TEXTS = 200
+#: Up to this many groups their limits go to every task; beyond it texts and limits are shuffled.
+BROADCAST_GROUPS = 50_000
 
 
 def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -63,7 +68,8 @@ def with_repetition(docs: DataFrame, text: str = "text") -> DataFrame:
     start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last"))
     add = lambda a, i: F.struct((a["n"] + F.least(F.lit(3), i - a["last"])).alias("n"), i.alias("last"))
     covered = F.coalesce(F.aggregate(twice, start, add, lambda a: a["n"]), F.lit(0).cast("long"))
-    return placed.withColumn("n_repeat_words", covered).drop("_placed")
+    # Later filters must not repeat this work inside their conditions.
+    return settle(placed.withColumn("n_repeat_words", covered).drop("_placed"))
 
 
 def limits(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
@@ -96,7 +102,10 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     added = {"word_chars", "n_symbols", "n_capitals", "n_words", "n_dup_lines", "n_repeat_words", *MEASURES, "base_failed", "kept"}
     added |= {f"{m}_limit" for m in MEASURES}
     measured = with_measures(docs.drop(*added - {text, lang, source}), text)
-    found = limits(measured, lang, source).withColumnsRenamed({"lang": "_lang", "source": "_source"}).drop("n_texts")
+    share_checkpoints(docs.sparkSession)
+    found = limits(measured, lang, source).withColumnsRenamed({"lang": "_lang", "source": "_source"}).drop("n_texts").checkpoint()
+    if found.count() <= BROADCAST_GROUPS:
+        found = F.broadcast(found)
     same_group = F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source"))
     joined = with_repetition(measured, text).join(found, same_group, "left").drop("_lang", "_source")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -104,3 +113,9 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     for m in MEASURES:
         usual = usual & (F.col(m) <= F.col(f"{m}_limit"))
     return joined.withColumn("base_failed", failed).withColumn("kept", ~failed & F.coalesce(usual, F.lit(False)))
+
+
+def kept_documents(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+    """The rows that ``judge`` keeps, with their own columns and values."""
+    judged = judge(docs.select(F.struct("*").alias("_document"), f"`{text}`", f"`{lang}`", f"`{source}`"), text, lang, source)
+    return judged.where("kept").select("_document.*")

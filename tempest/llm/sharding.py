@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tempest.session import checkpoint_root
+from tempest.llm.checkpoints import share_checkpoints
 
 
 def contiguous_shards(rows: DataFrame, shards: int, size: str, order: list[str]) -> DataFrame:
@@ -32,8 +32,7 @@ def contiguous_shards(rows: DataFrame, shards: int, size: str, order: list[str])
     rows = rows.drop("shard", "slot")
     keys = [*order, *(c for c, kind in rows.dtypes if c not in order and not kind.startswith(("map", "variant")))]
     spark = rows.sparkSession
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    share_checkpoints(spark)
     ordered = rows.repartitionByRange(*(F.col(f"`{k}`") for k in keys)).sortWithinPartitions(*(f"`{k}`" for k in keys))
     bytes_of = F.coalesce(F.col(f"`{size}`"), F.lit(0)).cast("long")
     fixed = ordered.select(

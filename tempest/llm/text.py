@@ -42,8 +42,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of a string column and the offsets of its rows; a null is an empty text."""
-    texts = texts.fill_null("")
+    """Bytes of a string or binary column and the offsets of its rows; a null is an empty text."""
+    if texts.null_count:
+        texts = texts.fill_null(b"" if pa.types.is_binary(texts.type) else "")
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     _, where, data = texts.buffers()
     offsets = np.frombuffer(where, dtype=kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
