@@ -119,7 +119,7 @@ def shared_sets(docs: DataFrame, text: str, threshold: float) -> DataFrame:
         ends = np.cumsum(counts)
         keep = np.flatnonzero(counts >= threshold * sizes - 1e-9)
         shared = [shingle[order[ends[k] - counts[k] : ends[k]]].astype(np.int64) for k in keep]
-        return pd.DataFrame({"set_id": sets[keep], "size": sizes[keep], "shared": shared})
+        return pd.DataFrame({"set_id": sets[keep], "size": sizes[keep], "shared": pd.Series(shared, dtype=object)})
 
     entries = docs.select(f"`{text}`").mapInArrow(cut, _ENTRY)
     return entries.groupBy("part").applyInPandas(overlaps, _ENTRY).groupBy("part").applyInPandas(total, "set_id long, size int, shared array<long>")
