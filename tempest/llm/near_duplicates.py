@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempest.llm.checkpoints import share_checkpoints
@@ -33,6 +33,10 @@ from tempest.llm.text import shingle_hashes, slices, text_bytes, word_hashes
 
 SHINGLE = 5
 THRESHOLD = 0.75
+#: Tables of so many rows of two numbers may go to every task.
+BROADCAST_ROWS = 100_000
+#: Turns that look at four shingles of each set, and the turn that compares all pairs left.
+QUICK_TURNS, LAST_TURN = 2, 7
 _COLUMNS = ["part", "sets", "sizes", "owners", "shingles"]
 _ENTRY = "part int, sets binary, sizes binary, owners binary, shingles binary"
 
@@ -125,54 +129,78 @@ def shared_sets(docs: DataFrame, text: str, threshold: float) -> DataFrame:
     return entries.groupBy("part").applyInPandas(overlaps, _ENTRY).groupBy("part").applyInPandas(total, "set_id long, size int, shared array<long>")
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """Rows of a few numbers, sent to every task if they are few and shuffled otherwise."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a, b`` of sets that are similar enough."""
-    side = lambda n: sets.select(F.col("set_id").alias(n), F.col("size").alias(f"size_{n}"), F.col("shared").alias(f"shared_{n}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    pairs = _small(pairs)
+    side = lambda n: sets.join(pairs, F.col("set_id") == F.col(n)).select("a", "b", F.col("size").alias(f"size_{n}"), F.col("shared").alias(f"shared_{n}"))
     overlap = F.size(F.array_intersect("shared_a", "shared_b"))
     percent = round(100 * threshold)
-    return both.where(100 * overlap >= percent * (F.col("size_a") + F.col("size_b") - overlap)).select("a", "b")
+    return side("a").join(side("b"), ["a", "b"]).where(100 * overlap >= percent * (F.col("size_a") + F.col("size_b") - overlap)).select("a", "b")
+
+
+def _mixed(sets: DataFrame, found: DataFrame | None, shingles: Column) -> DataFrame:
+    """``shingle, set_id, size, component`` where sets of several components meet in one of the given shingles."""
+    own = sets.select("set_id", "size", shingles.alias("some"))
+    if found is None:
+        own = own.withColumn("component", F.col("set_id"))
+    else:
+        own = own.join(_small(found), F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
+    met = own.select(F.explode("some").alias("shingle"), "set_id", "size", "component")
+    group = Window.partitionBy("shingle")
+    ends = met.select("*", F.min("component").over(group).alias("_low"), F.max("component").over(group).alias("_high"))
+    return ends.where("_low <> _high").drop("_low", "_high").checkpoint()
+
+
+def _with_leaders(mixed: DataFrame, turn: int) -> DataFrame:
+    """Each set with the leader of another component that it shares most of the shingles with."""
+    rank = F.xxhash64("component", F.lit(turn))
+    leaders = mixed.groupBy("shingle").agg(F.min(F.struct(rank.alias("r"), F.col("set_id").alias("b"), F.col("component").alias("c"))).alias("lead"))
+    met = mixed.join(leaders, "shingle").where(F.col("component") != F.col("lead.c"))
+    counted = met.groupBy(F.col("set_id").alias("a"), F.col("lead.b").alias("b")).count()
+    return counted.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+
+
+def _across(mixed: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of sets of different components that meet in a shingle and are near in size."""
+    other = mixed.select("shingle", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
+    near = F.least("size", "size_b") >= threshold * F.greatest("size", "size_b") - 1e-9
+    apart = (F.col("set_id") < F.col("b")) & (F.col("component") != F.col("component_b"))
+    return mixed.join(other, "shingle").where(apart & near).select(F.col("set_id").alias("a"), "b").distinct()
 
 
 def set_components(sets: DataFrame, threshold: float) -> DataFrame:
-    """``node, component`` of all sets that are linked with another."""
+    """``node, component`` of all sets that are linked with another.
+
+    The first turns look at a few shingles of each set, which joins most groups.
+    The turns after them look at whole prefixes, where no link can hide.
+    """
     # Shingles that nobody else has come first in a set's order, so they use up its prefix.
     prefix = F.col("size") - F.ceil(threshold * F.col("size") - F.lit(1e-9)) + 1 - (F.col("size") - F.size("shared"))
-    met = sets.select("set_id", "size", F.explode(F.slice("shared", F.lit(1), F.greatest(prefix.cast("int"), F.lit(0)))).alias("shingle"))
-    members = met.checkpoint()
-    links = sets.sparkSession.createDataFrame([], "a long, b long")
-    found = members.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).distinct()
-    turn = 0
-    while True:
-        placed = members.join(found, members["set_id"] == found["node"], "left").select(
-            "shingle", "set_id", "size", F.coalesce("component", "set_id").alias("component")
-        ).checkpoint()
-        # Pairs of different components that meet in a shingle, from the sizes of the groups.
-        groups = placed.groupBy("shingle", "component").count().groupBy("shingle").agg(
-            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("own"), F.count("*").alias("components")
-        ).where("components > 1")
-        open_pairs, open_members = groups.agg(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2), F.sum("n")).first()
-        if not open_pairs:
-            return found
-        mixed = placed.join(groups.select("shingle"), "shingle")
-        last = open_pairs <= 4 * open_members or turn >= 6
-        if last:
-            other = mixed.select("shingle", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
-            near = F.least("size", "size_b") >= threshold * F.greatest("size", "size_b") - 1e-9
-            pairs = mixed.join(other, "shingle").where((F.col("set_id") < F.col("b")) & (F.col("component") != F.col("component_b")) & near)
-            pairs = pairs.select(F.col("set_id").alias("a"), "b").distinct()
-        else:
-            # Every set meets the leader it shares most shingles with; each turn has other leaders.
-            rank = F.xxhash64("component", F.lit(turn))
-            leaders = mixed.groupBy("shingle").agg(F.min(F.struct(rank.alias("r"), F.col("set_id").alias("b"), F.col("component").alias("c"))).alias("lead"))
-            met = mixed.join(leaders, "shingle").where(F.col("component") != F.col("lead.c"))
-            counted = met.groupBy(F.col("set_id").alias("a"), F.col("lead.b").alias("b")).count()
-            pairs = counted.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-        links = links.union(_linked(pairs, sets, threshold)).distinct().checkpoint()
+    whole = F.slice("shared", F.lit(1), F.greatest(prefix.cast("int"), F.lit(0)))
+    links, found = sets.sparkSession.createDataFrame([], "a long, b long"), None
+    for turn in range(LAST_TURN + 1):
+        quick = turn < QUICK_TURNS
+        mixed = _mixed(sets, found, F.slice("shared", 1 + 4 * turn, 4) if quick else whole)
+        sizes = mixed.groupBy("shingle", "component").count().groupBy("shingle").agg(
+            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("own")
+        )
+        members, pairs = sizes.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("own")) / 2)).first()
+        if not members:
+            if quick:
+                continue
+            break
+        last = not quick and (pairs <= 4 * members or turn == LAST_TURN)
+        chosen = (_across(mixed, threshold) if last else _with_leaders(mixed, turn)).checkpoint()
+        links = links.union(_linked(chosen, sets, threshold)).distinct().checkpoint()
         found = components(links)
         if last:
-            return found
-        turn += 1
+            break
+    return components(links) if found is None else found
 
 
 def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
