@@ -26,6 +26,8 @@ FIT_ROWS = 20_000
 LEAST_DEVIATION = 4.0
 EPOCHS = 20
 BATCH = 256
+#: Steps that a fit takes at least; few texts are read more often.
+LEAST_STEPS = 1000
 
 
 @dataclass
@@ -85,9 +87,10 @@ def fit_machine(terms: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> M
     # The prior odds stay in the bias, so that 0.5 remains the point of even odds.
     machine.bias = float(np.log(positive / (len(labels) - positive)))
     seen_linear, seen_factors, seen_bias = np.full(TERMS, 1e-6), np.full((TERMS, FACTORS), 1e-6), 1e-6
-    for _ in range(EPOCHS):
+    batches = max(1, len(terms) // BATCH)
+    for _ in range(max(EPOCHS, LEAST_STEPS // batches)):
         order = rng.permutation(len(terms))
-        for chosen in np.array_split(order, max(1, len(order) // BATCH)):
+        for chosen in np.array_split(order, batches):
             batch = [terms[i] for i in chosen]
             offsets = np.concatenate(([0], np.cumsum([len(t) for t in batch])))
             flat = np.concatenate(batch)
