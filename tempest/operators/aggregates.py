@@ -37,7 +37,7 @@ def usable_for_top(value: Column) -> Column:
     null, NaN and negative infinity never enter.  (Spark sorts NaN highest,
     so it is removed before ranking.)
     """
-    return F.when(F.isnan(value) | (value == float("-inf")), F.lit(None)).otherwise(value)
+    return F.when(~F.isnan(value) & (value > LOWEST_DOUBLE), value)
 
 
 def top_n(

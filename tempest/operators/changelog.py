@@ -127,6 +127,18 @@ def _sum(prefix: Column, part: Column) -> Column:
     return F.coalesce(prefix, F.lit(0.0)) + F.coalesce(part, F.lit(0.0))
 
 
+def same_mean(value: Column, before: Column, after: Column) -> Column:
+    """Whether a reading leaves the running mean as it was.
+
+    So it does if it is null or equals the finite mean before it up to rounding, or
+    if both means are NaN or the same infinity.  The reading decides, not the
+    last digit of a sum, which depends on the order of adding.
+    """
+    finite = ~F.isnan(before) & (F.abs(before) < float("inf"))
+    equal = finite & (F.abs(value - before) <= 1e-11 * F.greatest(F.lit(1.0), F.abs(before)))
+    return value.isNull() | F.coalesce(equal, F.lit(False)) | F.coalesce(~finite & before.eqNullSafe(after), F.lit(False))
+
+
 def avg_log(
     df: DataFrame,
     key: str = "id",
@@ -138,8 +150,7 @@ def avg_log(
 ) -> DataFrame:
     """Log of the running mean of non-null values: ``is_add, step, key, <out>``.
 
-    A row leaves the mean unchanged -- and emits nothing -- when the new
-    double equals the old one, null follows null, or NaN follows NaN.
+    A row leaves the mean unchanged -- and emits nothing -- as ``same_mean`` says.
     Keys with more than ``hot_rows`` rows are folded in blocks.
     """
     hot, cold = _split_by_size(df, key, hot_rows)
@@ -154,6 +165,7 @@ def _avg_log(df: DataFrame, key: str, value: str, order: str, block_size: int, o
     run = keyed.select(
         *part,
         order,
+        F.col(value).alias("_value"),
         F.sum(value).over(w.rowsBetween(_UNB, 0)).alias("_s"),
         F.count(value).over(w.rowsBetween(_UNB, 0)).alias("_c"),
         F.row_number().over(w).alias("_rn"),
@@ -189,12 +201,12 @@ def _avg_log(df: DataFrame, key: str, value: str, order: str, block_size: int, o
         _mean(_sum(F.col("_pre_s"), F.col("_ps")), F.col("_pre_c") + F.col("_pc"))
     )
     step = (F.col("_pre_rows") + F.col("_rn")).cast("bigint")
-    staged = joined.select(_key_from(df, key, gk), step.alias("_step"), after.alias("_after"), before.alias("_before"))
+    staged = joined.select(_key_from(df, key, gk), step.alias("_step"), after.alias("_after"), before.alias("_before"), "_value")
     st = F.col("_step")
     entries = (
         F.when(st == 1, F.array(_entry(True, st, key, {out: F.col("_after")})))
         .when(
-            ~F.col("_before").eqNullSafe(F.col("_after")),
+            ~same_mean(F.col("_value"), F.col("_before"), F.col("_after")),
             F.array(_entry(False, st, key, {out: F.col("_before")}), _entry(True, st, key, {out: F.col("_after")})),
         )
     )

@@ -22,7 +22,7 @@ from tempest.sources import readings as parse
 from tempest.sources.sinks import csv_sink, insert_into
 from tempest.sources.text import read_lines, read_numbered_lines
 from tempest.sources.topic import encode_messages
-from tempest.plans.tables import reading_lines
+from tempest.plans.tables import clean_lines, reading_lines
 
 SENSOR_1 = "sensor_1"
 
@@ -32,7 +32,7 @@ SENSOR_1 = "sensor_1"
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings of every line; the run fails on the first malformed line."""
-    return parse.parse_lines(reading_lines(spark, data_dir), keep=["line_id"], where=F.col("line_id").cast("string"))
+    return parse.parse_lines(clean_lines(spark, data_dir), keep=["line_id"], where=F.col("line_id").cast("string"))
 
 
 MALFORMED_LINES_REPORT_SQL = r"""
@@ -60,24 +60,25 @@ def ingest_lines(lines: DataFrame, readings_path: str, quarantine_path: str) ->
 
     Well-formed lines go to ``readings_path``, malformed ones with their
     reason to ``quarantine_path``; neither stops the run.  Both tables are
-    partitioned by source file and written with dynamic partition
-    overwrite, so loading the same files again replaces their rows instead
-    of adding them twice.  Returns both tables as read back.
+    partitioned by source file.  A file that is loaded again replaces all its
+    earlier rows in both, also where it has none of a kind any more: each
+    partition holds one row without a ``line_id`` that marks it as loaded.
+    Returns both tables as read back, without the marks.
     """
-    spark = lines.sparkSession
     classified = parse.classify_lines(lines)
-    good = classified.where(F.col("reason").isNull()).select("line_id", "id", "timestamp", "temperature", "file_name")
-    bad = classified.where(F.col("reason").isNotNull()).select("line_id", "value", "reason", "file_name")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        good.write.mode("overwrite").partitionBy("file_name").parquet(readings_path)
-        bad.write.mode("overwrite").partitionBy("file_name").parquet(quarantine_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    loaded = spark.read.parquet(readings_path).select("line_id", "file_name", "id", "timestamp", "temperature")
-    quarantined = spark.read.parquet(quarantine_path).select("line_id", "file_name", "value", "reason")
-    return loaded, quarantined
+    good, bad = F.col("reason").isNull(), F.col("reason").isNotNull()
+    files = lines.select("file_name").distinct()
+
+    def replace(rows: DataFrame, path: str) -> DataFrame:
+        marked = rows.unionByName(files, allowMissingColumns=True)
+        marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path)
+        # A declared schema, as file names made of digits would be read as numbers.
+        return lines.sparkSession.read.schema(marked.schema).parquet(path).where(F.col("line_id").isNotNull())
+
+    loaded = replace(classified.where(good).select("line_id", "file_name", "id", "timestamp", "temperature"), readings_path)
+    quarantined = replace(classified.where(bad).select("line_id", "file_name", "value", "reason"), quarantine_path)
+    columns = lambda table, *names: table.select("line_id", "file_name", *names)
+    return columns(loaded, "id", "timestamp", "temperature"), columns(quarantined, "value", "reason")
 
 
 def csv_rejected_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:

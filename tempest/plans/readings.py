@@ -347,16 +347,15 @@ def retract_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RETRACT_AVG_SQL = """
-WITH s AS (SELECT id, row_number() OVER w AS step,
+WITH s AS (SELECT id, temperature AS t, row_number() OVER w AS step,
                   sum(temperature) OVER w / nullif(count(temperature) OVER w, 0) AS a FROM readings
            WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-l AS (SELECT id, step, a, lag(a) OVER (PARTITION BY id ORDER BY step) AS b FROM s),
+l AS (SELECT id, step, t, a, lag(a) OVER (PARTITION BY id ORDER BY step) AS b FROM s),
 c AS (SELECT * FROM l WHERE step = 1
-      OR ((a IS NULL) <> (b IS NULL))
-      OR (a IS NOT NULL AND b IS NOT NULL AND isnan(a) <> isnan(b))
-      OR (a IS NOT NULL AND b IS NOT NULL AND NOT isnan(a) AND NOT isnan(b)
-          AND (CASE WHEN isinf(a) OR isinf(b) THEN a <> b
-                    ELSE abs(a - b) > 1e-12 * greatest(abs(a), abs(b)) END)))
+      OR (t IS NOT NULL AND b IS NULL)
+      OR (t IS NOT NULL AND (isnan(b) OR isinf(b)) AND a <> b)
+      OR (t IS NOT NULL AND NOT isnan(b) AND NOT isinf(b)
+          AND (isnan(t) OR isinf(t) OR abs(t - b) > 1e-11 * greatest(1.0, abs(b)))))
 SELECT true AS is_add, step, id, a AS avg_temperature FROM c
 UNION ALL
 SELECT false AS is_add, step, id, b AS avg_temperature FROM c WHERE step > 1

@@ -23,3 +23,8 @@ def reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the topic ``sensor`` as a topic reader sees them."""
     return load(spark, data_dir, "sensor_topic")
+
+
+def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of text files without damage, for jobs that stop at a bad line."""
+    return load(spark, data_dir, "clean_lines")

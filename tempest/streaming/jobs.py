@@ -170,11 +170,11 @@ def lines_moving_count_avg(spark: SparkSession, numbered_table: str) -> DataFram
     emits each line once, final, in ``(ts, line_id)`` order per id.
     """
     from tempest.sources.readings import parse_lines
-    from tempest.streaming.over_rows import moving_count_avg_stream
+    from tempest.streaming.over_rows import FRAME_DELAY, moving_count_avg_stream
 
     lines = spark.readStream.schema(NUMBERED_LINES_DDL).option("maxFilesPerTrigger", "1").parquet(numbered_table)
     readings = parse_lines(lines, keep=["line_id"], where=F.concat_ws(": ", "file_name", "value"))
-    timed = with_event_time(readings.where(F.col("timestamp").isNotNull()), "timestamp", "ts", "1 second")
+    timed = with_event_time(readings.where(F.col("timestamp").isNotNull()), "timestamp", "ts", FRAME_DELAY)
     frame = moving_count_avg_stream(timed, "id", "ts", "line_id", "temperature", 2)
     return frame.select("line_id", "id", "ts", "cnt", "avg_temperature")
 

@@ -247,3 +247,22 @@ def test_stream_window_drops_late_rows_and_counts_them(spark, scratch_dir):
     got = sorted((r.id, r.window_end.second + 60 * r.window_end.minute, r.cnt) for r in spark.read.parquet(src + "/out").collect())
     assert got == [("a", 110, 2), ("a", 120, 2)]
     assert jobs.dropped_by_watermark(query) == 1
+
+
+def test_text_folder_names_may_hold_spaces_and_signs(spark, scratch_dir):
+    folder = f"{scratch_dir}/my sensors+x"
+    os.makedirs(folder)
+    with open(f"{folder}/a b+1.txt", "w") as f:
+        f.write("one\ntwo\r\n")
+    assert sorted(map(tuple, read_lines(spark, folder).collect())) == [("a b+1.txt", "one"), ("a b+1.txt", "two")]
+
+
+def test_a_file_sent_again_replaces_its_rows_in_both_tables(spark, scratch_dir):
+    from tempest.plans.lines import ingest_lines
+
+    lines = lambda *rows: spark.createDataFrame([(k, "20250303", v) for k, v in enumerate(rows)], "line_id long, file_name string, value string")
+    paths = f"{scratch_dir}/again/readings", f"{scratch_dir}/again/quarantine"
+    ingest_lines(lines("s,1,2.0", "broken"), *paths)
+    loaded, rejected = ingest_lines(lines("s,1,2.0", "s,2,3.0"), *paths)
+    assert [r.file_name for r in loaded.collect()] == ["20250303"] * 2
+    assert rejected.count() == 0
