@@ -165,12 +165,18 @@ def _with_leaders(mixed: DataFrame, turn: int) -> DataFrame:
     return counted.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
+def _meetings(size: Column) -> Column:
+    """In how many shingles of their prefixes two sets must meet; it lengthens the prefixes by as many."""
+    return F.floor(size / 16) + 1
+
+
 def _across(mixed: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of sets of different components that meet in a shingle and are near in size."""
+    """All pairs of sets of different components that meet often enough and are near in size."""
     other = mixed.select("shingle", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
     near = F.least("size", "size_b") >= threshold * F.greatest("size", "size_b") - 1e-9
     apart = (F.col("set_id") < F.col("b")) & (F.col("component") != F.col("component_b"))
-    return mixed.join(other, "shingle").where(apart & near).select(F.col("set_id").alias("a"), "b").distinct()
+    met = mixed.join(other, "shingle").where(apart & near).groupBy(F.col("set_id").alias("a"), "b")
+    return met.agg(F.count("*").alias("n"), F.min(F.least("size", "size_b")).alias("size")).where(F.col("n") >= _meetings(F.col("size"))).select("a", "b")
 
 
 def set_components(sets: DataFrame, threshold: float) -> DataFrame:
@@ -180,7 +186,7 @@ def set_components(sets: DataFrame, threshold: float) -> DataFrame:
     The turns after them look at whole prefixes, where no link can hide.
     """
     # Shingles that nobody else has come first in a set's order, so they use up its prefix.
-    prefix = F.col("size") - F.ceil(threshold * F.col("size") - F.lit(1e-9)) + 1 - (F.col("size") - F.size("shared"))
+    prefix = F.col("size") - F.ceil(threshold * F.col("size") - F.lit(1e-9)) + _meetings(F.col("size")) - (F.col("size") - F.size("shared"))
     whole = F.slice("shared", F.lit(1), F.greatest(prefix.cast("int"), F.lit(0)))
     links, found = sets.sparkSession.createDataFrame([], "a long, b long"), None
     for turn in range(LAST_TURN + 1):
