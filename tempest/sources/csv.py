@@ -34,6 +34,9 @@ from tempest.sources.text import read_lines, read_numbered_lines
 BAD_QUOTING = "bad_quoting"
 FIELD_COUNT = "field_count"
 
+#: What Spark's CSV reader takes an empty unquoted field for, to tell it from a quoted one.
+_NULL_FIELD = "\x01null\x01"
+
 _QUOTED = '"(?:[^"]|"")*+"'
 _PLAIN = '(?:[^",][^,]*+)?'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
@@ -215,5 +218,19 @@ def write_csv_folder(df: DataFrame, folder: str, mode: str = "error") -> None:
 
 
 def read_csv_folder(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by :func:`write_csv_folder` back with ``schema``."""
-    return scan_csv(spark, folder, schema)
+    """Read a folder written by :func:`write_csv_folder` back with ``schema``.
+
+    Quoted fields may hold line breaks, so each part file is read by one task.
+    A record that does not fit the schema fails the run.
+    """
+    text = T.StructType([T.StructField(f"_v{i}", T.StringType()) for i in range(len(schema.fields))])
+    raw = spark.read.csv(
+        folder, schema=text, multiLine=True, lineSep="\n", quote='"', escape='"', nullValue=_NULL_FIELD, emptyValue="", mode="FAILFAST",
+        maxCharsPerColumn=-1, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
+    values = [F.col(f.name) for f in text.fields]
+    types = [F.col(f"_t{i}") for i in range(len(values))]
+    typed = raw.select(*values, *[_typed(v, f.dataType).alias(f"_t{i}") for i, (v, f) in enumerate(zip(values, schema.fields))])
+    checked = typed.withColumn("reason", _reason(F.lit(True), F.lit(len(values)), values, types, schema))
+    fitting = fail_on_rejected(settle(checked), F.concat_ws(",", *values))
+    return fitting.select(*[t.alias(f.name) for t, f in zip(types, schema.fields)])

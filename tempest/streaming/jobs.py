@@ -182,4 +182,4 @@ def lines_moving_count_avg(spark: SparkSession, numbered_table: str) -> DataFram
 def read_csv_output(spark: SparkSession, folder: str, ddl: str | T.StructType) -> DataFrame:
     """Rows a streaming CSV sink has committed, read back with their schema."""
     schema = T._parse_datatype_string(ddl) if isinstance(ddl, str) else ddl
-    return csvsrc.scan_csv(spark, folder, schema)
+    return csvsrc.read_csv_folder(spark, folder, schema)

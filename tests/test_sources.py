@@ -114,7 +114,7 @@ def test_rejected_report_skips_empty_lines(spark):
 
 
 # Made-up ids for the test: every character class that needs quoting or must survive.
-TRICKY = ["plain", "", None, " lead", "trail ", "\ttab", 'q"uote', "com,ma", "cr\rx", "温度", "😀", "é", '"', ","]
+TRICKY = ["plain", "", None, " lead", "trail ", "\ttab", 'q"uote', "com,ma", "cr\rx", "line\nbreak", "both\r\nends\r\n", "\n", "\r", "温度", "😀", "é", '"', ","]
 DOUBLES = [35.8, -0.0, NAN, float("inf"), float("-inf"), 1e-300, 1.7976931348623157e308, None, 3.141592653589793, -999.9]
 
 
@@ -133,7 +133,7 @@ def test_record_encoding_round_trips(spark):
 
 
 def test_csv_folder_round_trip(spark, scratch_dir):
-    rows = [(TRICKY[i % len(TRICKY)], DOUBLES[i % len(DOUBLES)]) for i in range(60) if "\r" not in str(TRICKY[i % len(TRICKY)])]
+    rows = [(TRICKY[i % len(TRICKY)], DOUBLES[i % len(DOUBLES)]) for i in range(len(TRICKY) * len(DOUBLES))]
     df = spark.createDataFrame(rows, "id string, temperature double")
     folder = tempfile.mkdtemp(dir=scratch_dir.replace("file:", "")) + "/out"
     csvsrc.write_csv_folder(df, folder)
@@ -141,6 +141,24 @@ def test_csv_folder_round_trip(spark, scratch_dir):
     assert sorted(map(_text_key, back)) == sorted(map(_text_key, rows))
 
 
+def test_streamed_csv_sink_keeps_line_breaks(spark, scratch_dir):
+    root = tempfile.mkdtemp(dir=scratch_dir.replace("file:", ""))
+    rows = [(text, 1.5) for text in TRICKY]
+    spark.createDataFrame(rows, "id string, temperature double").write.parquet(root + "/in")
+    sink = csv_sink("s", "sensor STRING, temp DOUBLE", root + "/out")
+    stream = spark.readStream.schema("id string, temperature double").parquet(root + "/in")
+    insert_into(stream, sink, checkpoint=root + "/ck").awaitTermination()
+    back = csvsrc.read_csv_folder(spark, sink.path, sink.schema).collect()
+    assert sorted(map(_text_key, back)) == sorted(map(_text_key, rows))
+
+
+def test_csv_folder_with_a_value_of_another_type_fails(spark, scratch_dir):
+    root = tempfile.mkdtemp(dir=scratch_dir.replace("file:", ""))
+    _write(root, "part-0.csv", b"a,1.5\nb,warm\n")
+    with pytest.raises(Exception, match="bad_temp"):
+        csvsrc.read_csv_folder(spark, root, csv_sink("s", "sensor STRING, temp DOUBLE", root).schema).collect()
+
+
 def _text_key(row):
     return str(row[0]), str(row[1])
 
