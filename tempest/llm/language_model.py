@@ -3,8 +3,8 @@
 Counts of all words of the training texts come first.  The most frequent words are
 symbols of a gated recurrent model (``recurrent``); all other words share one
 symbol and are told apart by their counts.  Tasks train from common weights on
-their own documents, and the weights are averaged after each round.  Scoring reads
-every document whole.
+their own documents, and the weights are averaged after each round; the rounds together
+read every training document once.  Scoring reads every document whole.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ SYMBOLS = 1024
 END, OTHER = 0, 1
 #: Words whose counts every task holds; the counts of rarer words are joined.
 HELD_WORDS = 1 << 17
-#: Rounds of training, and the share of the training documents that the recurrent model reads in each.
-ROUNDS, ROUND_SHARE = 2, 0.125
+#: Rounds of training; each training document is read in one of them.
+ROUNDS = 2
 SLICE = 24 << 20
 
 
@@ -89,7 +89,7 @@ def _train(encoded: DataFrame, weights: recurrent.Weights) -> recurrent.Weights:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = np.concatenate([np.zeros(0, np.uint16), *_streams(batches)])
-        if len(stream) >= recurrent.WINDOW:
+        if len(stream):
             flat = np.concatenate([v.ravel() for v in recurrent.train(weights, stream, END).values()])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(len(flat))), pa.array(flat.astype(np.float64) * len(stream)), pa.array(np.full(len(flat), float(len(stream))))],
@@ -151,10 +151,9 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
 
     encoded = _as_symbols(docs, key, text, held).checkpoint().withColumn("row", F.monotonically_increasing_id())
     weights = recurrent.new_weights(frequency)
-    lot = F.pmod(F.xxhash64("row"), F.lit(1000)) / 1000
+    lot = F.pmod(F.xxhash64("row"), F.lit(ROUNDS))
     for turn in range(ROUNDS):
-        share = (lot >= turn * ROUND_SHARE) & (lot < (turn + 1) * ROUND_SHARE)
-        weights = _train(encoded.where(~F.col("held_out") & share), weights)
+        weights = _train(encoded.where(~F.col("held_out") & (lot == turn)), weights)
 
     rare = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log(F.col("n") + 1)).alias("log_rare")

@@ -186,6 +186,19 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert [(r.n_tokens, r.n_known) for r in got if r.doc_id == 1500] == [(1, 1)]
 
 
+def test_training_reads_every_document_once(spark, monkeypatch):
+    read = []
+
+    def record(encoded, weights):
+        read.extend(r.doc_id for r in encoded.select("doc_id").collect())
+        return weights
+
+    monkeypatch.setattr(language_model, "_train", record)
+    table = spark.createDataFrame([(k, f"text {k}") for k in range(400)], "doc_id long, text string")
+    language_model.score_documents(table, F.col("doc_id") % 7 == 2)
+    assert sorted(read) == [k for k in range(400) if k % 7 != 2]
+
+
 def test_packing_keeps_every_token_once(spark, docs):
     path = byte_level_file()
     encode = encoder(path)
