@@ -20,13 +20,15 @@ from tempest.llm import recurrent
 from tempest.llm.checkpoints import share_checkpoints
 from tempest.llm.text import slices, text_bytes, word_hashes
 
-#: Symbols of the recurrent model: the end mark, all other words, and the most frequent words.
-SYMBOLS = 1024
+#: Symbols of the recurrent model at most: the end mark, all other words, and the most frequent words.
+SYMBOLS = 1 << 14
 END, OTHER = 0, 1
 #: Words whose counts every task holds; the counts of rarer words are joined.
 HELD_WORDS = 1 << 17
 #: Rounds of training; each training document is read in one of them.
 ROUNDS = 2
+#: Weights are averaged in blocks of so many.
+BLOCK = 1 << 12
 SLICE = 24 << 20
 
 
@@ -91,16 +93,23 @@ def _train(encoded: DataFrame, weights: recurrent.Weights) -> recurrent.Weights:
         stream = np.concatenate([np.zeros(0, np.uint16), *_streams(batches)])
         if len(stream):
             flat = np.concatenate([v.ravel() for v in recurrent.train(weights, stream, END).values()])
+            blocks = [flat[a : a + BLOCK].tobytes() for a in range(0, len(flat), BLOCK)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(flat))), pa.array(flat.astype(np.float64) * len(stream)), pa.array(np.full(len(flat), float(len(stream))))],
-                names=["i", "w", "n"],
+                [pa.array(np.arange(len(blocks))), pa.array(blocks, pa.binary()), pa.array(np.full(len(blocks), len(stream)))],
+                names=["block", "w", "n"],
             )
 
-    sums = encoded.select("symbols").mapInArrow(learn, "i long, w double, n double").groupBy("i").agg((F.sum("w") / F.sum("n")).alias("w"))
-    rows = sums.toArrow()
+    def average(part: pa.Table) -> pa.Table:
+        n = part["n"].to_numpy()
+        total = sum(k * np.frombuffer(w.as_py(), np.float32).astype(np.float64) for k, w in zip(n, part["w"]))
+        mean = (total / n.sum()).astype(np.float32).tobytes()
+        return pa.table({"block": part["block"][:1], "w": pa.array([mean], pa.binary())})
+
+    reached = encoded.select("symbols").mapInArrow(learn, "block long, w binary, n long")
+    rows = reached.groupBy("block").applyInArrow(average, "block long, w binary").toArrow().sort_by("block")
     if not rows.num_rows:
         return weights
-    flat = rows["w"].to_numpy()[np.argsort(rows["i"].to_numpy())].astype(np.float32)
+    flat = np.frombuffer(b"".join(rows["w"].to_pylist()), np.float32)
     bounds = np.cumsum([v.size for v in weights.values()])[:-1]
     return {k: part.reshape(v.shape) for (k, v), part in zip(weights.items(), np.split(flat, bounds))}
 
@@ -140,11 +149,13 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
     words, n = top["word"].to_numpy(), top["n"].to_numpy()
     by_count = np.lexsort((words, -n))
     symbols = np.full(len(words), OTHER, np.uint16)
-    in_model = by_count[: SYMBOLS - 2]
+    # A power of two that holds all words, if they are few.
+    size = min(SYMBOLS, 1 << (distinct + 1).bit_length())
+    in_model = by_count[: size - 2]
     symbols[in_model] = np.arange(2, 2 + len(in_model))
     order = np.argsort(words)
     held = spark.sparkContext.broadcast((words[order], n[order], symbols[order]))
-    frequency = np.zeros(SYMBOLS)
+    frequency = np.zeros(size)
     frequency[2 : 2 + len(in_model)] = n[in_model]
     other_words, other_distinct = n_words - int(n[in_model].sum()), distinct - len(in_model)
     frequency[[END, OTHER]] = ends, other_words

@@ -12,7 +12,6 @@ from __future__ import annotations
 import numpy as np
 
 HIDDEN = 16
-CLASSES = 32
 WINDOW = 16
 LANES = 256
 RATE = 0.01
@@ -21,18 +20,20 @@ Weights = dict[str, np.ndarray]
 
 
 def new_weights(counts: np.ndarray, seed: int = 1) -> Weights:
-    """Weights that give every symbol its share of ``counts``; the number of symbols is a multiple of ``CLASSES``."""
+    """Weights that give every symbol its share of ``counts``; the number of symbols is a power of two."""
     rng = np.random.default_rng(seed)
-    size = len(counts) // CLASSES
-    share = np.log((counts + 1) / (counts + 1).sum()).reshape(CLASSES, size)
+    # About as many classes as words in each, which makes both lists short.
+    classes = 1 << len(counts).bit_length() // 2
+    size = len(counts) // classes
+    share = np.log((counts + 1) / (counts + 1).sum()).reshape(classes, size)
     small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
     by_class = np.logaddexp.reduce(share, axis=1)
     return {
         "input": small(len(counts), 3 * HIDDEN),
         "state": small(HIDDEN, 3 * HIDDEN),
-        "class": small(HIDDEN, CLASSES),
+        "class": small(HIDDEN, classes),
         "class_bias": by_class.astype(np.float32),
-        "word": small(CLASSES, HIDDEN, size),
+        "word": small(classes, HIDDEN, size),
         "word_bias": (share - by_class[:, None]).astype(np.float32),
     }
 
@@ -55,46 +56,53 @@ def _advance(w: Weights, symbols: np.ndarray, h: np.ndarray, end: int) -> tuple[
     return (new + keep * (h - new)) * alive, (h, keep, reset, inner, new, alive)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
+def _choose(x: np.ndarray, chosen: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log softmax of each row of ``x`` at ``chosen``, and if asked the gradient of its negative; overwrites ``x``."""
+    place = np.arange(len(x)), chosen
+    out = x[place]
     # States lie within (-1, 1) and weights stay small, so exp needs no shift.
-    return x - np.log(np.exp(x) @ np.ones((x.shape[1], 1), x.dtype))
+    np.exp(x, out=x)
+    total = x @ np.ones((x.shape[1], 1), x.dtype)
+    out -= np.log(total[:, 0])
+    if not learn:
+        return out, None
+    x /= total
+    x[place] -= 1
+    return out, x
 
 
 def _predict(w: Weights, states: np.ndarray, targets: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log probabilities of targets given states; adds to ``grads`` and returns the states' gradient if asked."""
-    size = w["word_bias"].shape[1]
-    group, within = targets // size, targets % size
-    rows = np.arange(len(targets))
-    logs = _log_softmax(states @ w["class"] + w["class_bias"])
-    out = logs[rows, group]
-    back = None
-    if grads is not None:
-        error = np.exp(logs)
-        error[rows, group] -= 1
+    classes, size = w["word_bias"].shape
+    order = np.argsort((targets // size).astype(np.uint16), kind="stable")
+    states, group, within = states[order], targets[order] // size, targets[order] % size
+    learn = grads is not None
+    logs, error = _choose(states @ w["class"] + w["class_bias"], group, learn)
+    if learn:
         grads["class"] += states.T @ error
         grads["class_bias"] += error.sum(axis=0)
-        back = error @ w["class"].T
-    order = np.argsort(group.astype(np.uint8), kind="stable")
-    bounds = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
-        own = order[bounds[c] : bounds[c + 1]]
-        if not len(own):
+        flow = error @ w["class"].T
+    bounds = np.searchsorted(group, np.arange(classes + 1)).tolist()
+    for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+        if a == b:
             continue
-        logs = _log_softmax(states[own] @ w["word"][c] + w["word_bias"][c])
-        place = np.arange(len(own)), within[own]
-        out[own] += logs[place]
-        if grads is not None:
-            error = np.exp(logs)
-            error[place] -= 1
-            grads["word"][c] += states[own].T @ error
+        own, error = _choose(states[a:b] @ w["word"][c] + w["word_bias"][c], within[a:b], learn)
+        logs[a:b] += own
+        if learn:
+            grads["word"][c] += states[a:b].T @ error
             grads["word_bias"][c] += error.sum(axis=0)
-            back[own] += error @ w["word"][c].T
+            flow[a:b] += error @ w["word"][c].T
+    out, back = np.empty_like(logs), None
+    out[order] = logs
+    if learn:
+        back = np.empty_like(flow)
+        back[order] = flow
     return out, back
 
 
 def gradients(w: Weights, window: np.ndarray, h: np.ndarray, end: int) -> tuple[Weights, np.ndarray, float]:
     """Gradients of the mean loss over a window (steps x lanes), the state after it, and the loss."""
-    grads = {k: np.zeros_like(v) for k, v in w.items()}
+    grads = {k: np.zeros(v.shape, v.dtype) for k, v in w.items()}
     states, kept = [], []
     for symbols in window:
         states.append(h)
@@ -116,9 +124,10 @@ def gradients(w: Weights, window: np.ndarray, h: np.ndarray, end: int) -> tuple[
     symbols = window.ravel()
     order = np.argsort(symbols, kind="stable")
     first = np.flatnonzero(np.diff(symbols[order], prepend=-1))
-    grads["input"][symbols[order[first]]] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first, axis=0)
-    for g in grads.values():
-        g /= window.size
+    grads["input"][symbols[order[first]]] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first, axis=0) / window.size
+    for k, g in grads.items():
+        if k != "input":
+            g /= window.size
     return grads, h, float(-logs.mean())
 
 
@@ -134,10 +143,16 @@ def train(w: Weights, stream: np.ndarray, end: int) -> Weights:
     for turn, at in enumerate(range(0, steps, WINDOW), 1):
         grads, h, _ = gradients(w, laid[at : at + WINDOW], h, end)
         scale = RATE * np.sqrt(1 - 0.99**turn) / (1 - 0.9**turn)
+        # Most words are not in a window: only the inputs of those that are take a step.
+        met = np.unique(laid[at : at + WINDOW])
         for k, g in grads.items():
-            mean[k] += 0.1 * (g - mean[k])
-            spread[k] += 0.01 * (g * g - spread[k])
-            w[k] -= scale * mean[k] / (np.sqrt(spread[k]) + 1e-6)
+            rows = met if k == "input" else slice(None)
+            g, m, s = g[rows], mean[k][rows], spread[k][rows]
+            m += 0.1 * (g - m)
+            s += 0.01 * (g * g - s)
+            w[k][rows] -= scale * m / (np.sqrt(s) + 1e-6)
+            if k == "input":
+                mean[k][rows], spread[k][rows] = m, s
     return w
 
 

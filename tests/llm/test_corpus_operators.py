@@ -199,6 +199,19 @@ def test_training_reads_every_document_once(spark, monkeypatch):
     assert sorted(read) == [k for k in range(400) if k % 7 != 2]
 
 
+def test_order_of_less_frequent_words_reaches_the_model(spark, monkeypatch):
+    unknown = []
+
+    def record(encoded, weights):
+        unknown.append(encoded.agg(F.sum("n_other")).first()[0])
+        return weights
+
+    monkeypatch.setattr(language_model, "_train", record)
+    rows = [(k, " ".join(f"word{(k * 50 + i) % 10_000}" for i in range(50))) for k in range(400)]
+    language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(False))
+    assert unknown and not any(unknown)
+
+
 def test_packing_keeps_every_token_once(spark, docs):
     path = byte_level_file()
     encode = encoder(path)
