@@ -22,8 +22,10 @@ TERMS = 1 << 18
 FACTORS = 4
 #: Labelled texts that the machine is fitted on at most, chosen evenly by the hash of their key.
 FIT_ROWS = 20_000
-#: A term has a weight if the share of label 1 among its texts is this many standard errors off the usual share.
+#: A term is learned first if the share of label 1 among its texts is this many standard errors off the usual share.
 LEAST_DEVIATION = 4.0
+#: Any other term is learned if it occurs in so many texts: one that tells nothing alone may still tell in a pair.
+LEAST_TEXTS = 20
 EPOCHS = 20
 BATCH = 256
 #: Steps that a fit takes at least; few texts are read more often.
@@ -73,6 +75,8 @@ def _telling(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 def fit_machine(terms: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Machine:
     """Fit by Adagrad on the logistic loss, both labels with equal weight in total.
 
+    Terms that tell alone are learned first; then all frequent terms learn what is
+    left, so that chance in the many others doesn't drown the telling ones.
     Without texts of both labels the score is the share of label 1, or 0 without any.
     """
     machine = Machine(0.0, np.zeros(TERMS), np.zeros((TERMS, FACTORS)))
@@ -80,12 +84,20 @@ def fit_machine(terms: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> M
     if not 0 < positive < len(labels):
         machine.bias = 30.0 if positive else -30.0
         return machine
-    used = _telling(terms, labels)
-    terms = [t[used[t]] for t in terms]
     rng = np.random.default_rng(seed)
-    machine.factors[used] = rng.normal(0, 0.01, (int(used.sum()), FACTORS))
     # The prior odds stay in the bias, so that 0.5 remains the point of even odds.
     machine.bias = float(np.log(positive / (len(labels) - positive)))
+    telling = _telling(terms, labels)
+    _descend(machine, terms, labels, telling, rng)
+    _descend(machine, terms, labels, telling | (np.bincount(np.concatenate(terms), minlength=TERMS) >= LEAST_TEXTS), rng)
+    return machine
+
+
+def _descend(machine: Machine, terms: list[np.ndarray], labels: np.ndarray, used: np.ndarray, rng: np.random.Generator) -> None:
+    """Go on fitting ``machine`` with the ``used`` terms of each text."""
+    terms = [t[used[t]] for t in terms]
+    new = used & ~machine.factors.any(axis=1)
+    machine.factors[new] = rng.normal(0, 0.01, (int(new.sum()), FACTORS))
     seen_linear, seen_factors, seen_bias = np.full(TERMS, 1e-6), np.full((TERMS, FACTORS), 1e-6), 1e-6
     batches = max(1, len(terms) // BATCH)
     for _ in range(max(EPOCHS, LEAST_STEPS // batches)):
@@ -109,7 +121,6 @@ def fit_machine(terms: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> M
             machine.linear[met] -= 0.1 * linear / np.sqrt(seen_linear[met])
             machine.factors[met] -= 0.01 * factors / np.sqrt(seen_factors[met])
             machine.bias -= 0.05 * error.sum() / np.sqrt(seen_bias)
-    return machine
 
 
 def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text") -> Machine:
@@ -141,7 +152,7 @@ def with_score(docs: DataFrame, machine: Machine, text: str = "text", score: str
     """Replace the text by its probability of being toxic; an empty or null text has that of no terms."""
     kept = [f for f in docs.schema.fields if f.name not in (text, score)]
     names = [f.name for f in kept]
-    used = np.flatnonzero(machine.linear)
+    used = np.flatnonzero(machine.factors.any(axis=1))
     weights = (machine.bias, used, machine.linear[used], machine.factors[used])
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

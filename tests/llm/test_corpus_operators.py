@@ -109,6 +109,19 @@ def test_pairs_tell_what_single_terms_cannot():
     assert ((machine.score(np.concatenate(terms), offsets) >= 0.5) == (np.array(labels) == 1)).mean() > 0.97
 
 
+def test_pairs_of_terms_that_are_neutral_alone():
+    # Each of the four terms stands in as many texts of either label; only the pair tells.
+    rng = np.random.default_rng(0)
+    terms, labels = [], []
+    for k in range(3000):
+        a, b = k % 2, k // 2 % 2
+        terms.append(np.array(sorted({100 * a + 1, 100 * b + 2, *rng.integers(1000, 1040, 4)}), np.int32))
+        labels.append(float(a != b))
+    machine = toxicity.fit_machine(terms[:2000], np.array(labels[:2000]))
+    found = machine.score(np.concatenate(terms[2000:]), np.cumsum([0, *map(len, terms[2000:])])) >= 0.5
+    assert (found == (np.array(labels[2000:]) == 1)).mean() > 0.97
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     rows = [(k, prose(rng, 40) + (" dimwit" if k % 5 == 0 else ""), int(k % 5 == 0)) for k in range(1500)]
