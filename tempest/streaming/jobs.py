@@ -25,6 +25,7 @@ from tempest.sources.topic import decode_readings, read_topic
 from tempest.streaming.changelog import count_log_stream
 
 AVAILABLE_NOW = {"availableNow": True}
+DROPPED = "batch_id BIGINT, dropped BIGINT"
 
 
 def read_readings_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -76,6 +77,34 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
     return total
 
 
+def keep_dropped(spark: SparkSession, query: StreamingQuery, path: str, every: float = 1.0) -> StreamingQuery:
+    """Wait for a query to finish and save how many late rows each batch dropped.
+
+    Spark retains the progress of recent batches only, so it is read every
+    ``every`` seconds while the query runs.  :func:`dropped_in_all` adds up the folder.
+    """
+    # The folder can be read even if no row is ever dropped.
+    spark.createDataFrame([], DROPPED).write.mode("append").parquet(path)
+    saved: dict[int, int] = {}
+    done = False
+    while not done:
+        try:
+            done = query.awaitTermination(every)
+        finally:
+            found = {p.batchId: sum(op.numRowsDroppedByWatermark for op in p.stateOperators) for p in query.recentProgress}
+            new = {batch: n for batch, n in found.items() if n > saved.get(batch, 0)}
+            if new:
+                spark.createDataFrame(list(new.items()), DROPPED).coalesce(1).write.mode("append").parquet(path)
+                saved |= new
+    return query
+
+
+def dropped_in_all(spark: SparkSession, path: str) -> int:
+    """Late rows dropped over all runs of a job, as saved by :func:`keep_dropped`; a repeated batch counts once."""
+    batches = spark.read.schema(DROPPED).parquet(path).groupBy("batch_id").agg(F.max("dropped").alias("n"))
+    return batches.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an ``availableNow`` trigger to finish."""
     query.awaitTermination()

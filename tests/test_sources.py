@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -267,6 +269,29 @@ def test_stream_window_drops_late_rows_and_counts_them(spark, scratch_dir):
     assert jobs.dropped_by_watermark(query) == 1
 
 
+def test_late_rows_are_counted_beyond_the_retained_batches(spark, scratch_dir):
+    from tempest.functions.time import with_event_time
+    from tempest.operators.windows import window_count
+    from tempest.streaming import jobs
+
+    src = tempfile.mkdtemp(dir=scratch_dir.replace("file:", ""))
+    os.makedirs(src + "/in")
+    # One row per micro-batch; the one at second 104 comes too late.
+    for i, second in enumerate([101, 112, 103, 104, 113, 114, 115, 116]):
+        path = f"{src}/in/part-{i}.parquet"
+        pq.write_table(pa.table({"seq": [i], "id": ["a"], "timestamp": [second], "temperature": [1.0]}), path)
+        os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+    try:
+        stream = jobs.read_readings_stream(spark, src + "/in", 1)
+        counts = window_count(with_event_time(stream, "timestamp", "ts", "1 second"), "10 seconds")
+        query = jobs.keep_dropped(spark, jobs.write_files(counts, src + "/out", src + "/ck"), src + "/dropped", every=0.1)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert jobs.dropped_by_watermark(query) == 0
+    assert jobs.dropped_in_all(spark, src + "/dropped") == 1
+
+
 def test_text_folder_names_may_hold_spaces_and_signs(spark, scratch_dir):
     folder = f"{scratch_dir}/my sensors+x"
     os.makedirs(folder)
