@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.llm import chat, decontamination, idfiles, language_model, near_duplicates, packing, pii, quality, sharding, toxicity
+from tempest.llm import chat, decontamination, idfiles, language_model, near_duplicates, nearest, packing, pii, quality, sharding, toxicity
 from tempest.llm.tokens import byte_level_file
 
 
@@ -84,3 +84,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log probability under a model learned from six sevenths of them."""
     held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(7)) == 2
     return language_model.score_documents(_table(spark, sf_dir, "documents"), held_out)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector."""
+    return nearest.top_k(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
