@@ -3,18 +3,18 @@
 Every text is the set of its distinct five-word shingles.  Two texts link if the
 sets share at least ``threshold`` of their union.
 
-The order of all shingles (by hash) is cut into fragments.  A fragment counts,
-for each set, how many of its shingles there other sets have too; these partial
-overlaps are summed per set.  A set that shares less than ``threshold`` of its own
-size with all others together has no partner, and shingles that only one set has
-can't add to any overlap.  What remains -- few sets, with their shared shingles --
-is joined: sets that meet in a shingle of their prefixes are candidates, and the
-overlap of each candidate pair decides.
-
-A group of many near copies has links between all its members.  They are not
-listed: each member is first compared with one leader, and then only with members of
-other components.  So a component costs about as many pairs as it has members,
-and no link between components is missed.
+Shingles are first dealt over fragments by hash.  A fragment counts in how many sets
+each shingle occurs; this gives the global order, rare shingles first.  A set that
+shares less than ``threshold`` of its own size with all others together has no partner;
+few sets remain.  The order is then cut into fragments of equally frequent shingles.  The
+overlap of a candidate pair is counted in each fragment separately and summed per pair.
+
+Two sets that link meet in a shingle near the beginning of their orders, and what lies
+behind that shingle limits how large a partner can be.  A group of many near copies has
+links between all its members.  They are not listed: where sets meet, each is first
+compared with one leader, the set with the fewest shingles before.  After that only sets
+of different components are compared that sizes allow to link, so a group costs about as
+many pairs as it has members, and no link between components is missed.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempest.llm.checkpoints import share_checkpoints
+from tempest.llm.columns import unused
 from tempest.llm.components import components
 from tempest.llm.text import shingle_hashes, slices, text_bytes, word_hashes
 
@@ -35,8 +36,12 @@ SHINGLE = 5
 THRESHOLD = 0.75
 #: Tables of so many rows of two numbers may go to every task.
 BROADCAST_ROWS = 100_000
-#: Turns that look at four shingles of each set, and the turn that compares all pairs left.
-QUICK_TURNS, LAST_TURN = 2, 7
+#: Shingles of a fragment, about.
+FRAGMENT = 1 << 22
+#: Bits of a shingle's number below its frequency; of all bits of its hash, they are kept.
+ORDER_BITS = 58
+#: Shingles in more sets count as equally frequent.
+FREQUENT = 31
 _COLUMNS = ["part", "sets", "sizes", "owners", "shingles"]
 _ENTRY = "part int, sets binary, sizes binary, owners binary, shingles binary"
 
@@ -71,20 +76,25 @@ def _entries(part: int, sets: np.ndarray, sizes: np.ndarray, owners: np.ndarray,
     return part, sets[used].tobytes(), sizes[used].tobytes(), owners.astype(np.uint32).tobytes(), shingles.tobytes()
 
 
-def _gathered(rows: pd.DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _gathered(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The entries of all rows together: sets, their sizes, and per shingle its set's index and itself."""
     read = lambda name, dtype: [np.frombuffer(x, dtype) for x in rows[name]]
     sets, owners = read("sets", np.int64), read("owners", np.uint32)
     before = np.cumsum([0, *map(len, sets)])[:-1]
     unique, first, same = np.unique(np.concatenate(sets), return_index=True, return_inverse=True)
     owner = same[np.concatenate([o + b for o, b in zip(owners, before)])]
-    return unique, np.concatenate(read("sizes", np.int32))[first], owner, np.concatenate(read("shingles", kind))
+    return unique, np.concatenate(read("sizes", np.int32))[first], owner, np.concatenate(read("shingles", np.uint64))
 
 
-def shared_sets(docs: DataFrame, text: str, threshold: float) -> DataFrame:
-    """Sets that may have a partner: ``set_id, size, shared``, the latter their shingles that other sets have too."""
-    spark = docs.sparkSession
-    fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shared_sets(docs: DataFrame, text: str, threshold: float, fragments: int) -> DataFrame:
+    """Sets that may have a partner, with the shingles that other sets have too.
+
+    One row ``set_id, size, fragment, before, shingles`` for each fragment of the global order in
+    which a set has some; ``before`` counts the set's shingles ahead of them.
+    """
+
+    def packed(rows: list[tuple]) -> list[pa.Array]:
+        return [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + 4 * [pa.binary()])]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text, 16 << 20):
@@ -96,37 +106,45 @@ def shared_sets(docs: DataFrame, text: str, threshold: float) -> DataFrame:
             fragment = (shingles >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
             order = np.argsort(fragment.astype(np.uint16 if fragments < 1 << 16 else np.uint32), kind="stable")
             bounds = np.searchsorted(fragment[order], np.arange(fragments + 1))
-            # Within a fragment the lower 32 bits, which the cut doesn't use, tell shingles apart.
-            low = shingles.astype(np.uint32)
             cuts = [(f, order[a:b]) for f, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
-            columns = zip(*(_entries(f, sets, sizes, owners[own], low[own]) for f, own in cuts))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32()] + 4 * [pa.binary()])], names=_COLUMNS)
+            yield pa.RecordBatch.from_arrays(packed([_entries(f, sets, sizes, owners[own], shingles[own]) for f, own in cuts]), names=_COLUMNS)
 
-    def overlaps(rows: pd.DataFrame) -> pd.DataFrame:
-        sets, sizes, owner, shingle = _gathered(rows, np.uint32)
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        sets, sizes, owner, shingle = _gathered(rows)
+        order = np.lexsort((owner, shingle))
+        shingle, owner = shingle[order], owner[order]
         # Copies of a set come from several tasks; each counts once.
-        pair = np.unique(shingle.astype(np.uint64) << np.uint64(32) | owner.astype(np.uint64))
-        shingle, owner = pair >> np.uint64(32), (pair & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        same = shingle[1:] == shingle[:-1]
-        often = np.concatenate((same, [False])) | np.concatenate(([False], same))
-        shingle, owner = shingle[often] | np.uint64(int(rows["part"].iloc[0])) << np.uint64(32), owner[often]
+        new = np.concatenate(([True], (shingle[1:] != shingle[:-1]) | (owner[1:] != owner[:-1])))
+        shingle, owner = shingle[new], owner[new]
+        first = np.flatnonzero(np.concatenate(([True], shingle[1:] != shingle[:-1])))
+        times = np.diff(np.append(first, len(shingle)))
+        times = np.repeat(times, times)
+        often = times > 1
+        ordered = np.minimum(times[often], FREQUENT).astype(np.uint64) << np.uint64(ORDER_BITS) | shingle[often] >> np.uint64(64 - ORDER_BITS)
+        owner = owner[often]
         bucket = (sets[owner].astype(np.uint64) >> np.uint64(17)) % np.uint64(fragments)
         order = np.argsort(bucket, kind="stable")
         bounds = np.searchsorted(bucket[order], np.arange(fragments + 1))
-        out = [_entries(k, sets, sizes, owner[order[a:b]], shingle[order[a:b]]) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
+        out = [_entries(k, sets, sizes, owner[order[a:b]], ordered[order[a:b]]) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
         return pd.DataFrame(out, columns=_COLUMNS)
 
     def total(rows: pd.DataFrame) -> pd.DataFrame:
-        sets, sizes, owner, shingle = _gathered(rows, np.uint64)
-        order = np.lexsort((shingle, owner))
+        sets, sizes, owner, shingle = _gathered(rows)
         counts = np.bincount(owner, minlength=len(sets))
-        ends = np.cumsum(counts)
-        keep = np.flatnonzero(counts >= threshold * sizes - 1e-9)
-        shared = [shingle[order[ends[k] - counts[k] : ends[k]]].astype(np.int64) for k in keep]
-        return pd.DataFrame({"set_id": sets[keep], "size": sizes[keep], "shared": pd.Series(shared, dtype=object)})
+        kept = (counts >= threshold * sizes - 1e-9)[owner]
+        owner, shingle = owner[kept], shingle[kept]
+        order = np.lexsort((shingle, owner))
+        owner, shingle = owner[order], shingle[order].astype(np.int64)
+        fragment = shingle >> ORDER_BITS
+        starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(owner)), bool), (owner[1:] != owner[:-1]) | (fragment[1:] != fragment[:-1]))))
+        own = owner[starts]
+        before = sizes[own] - counts[own] + starts - np.searchsorted(owner, own)
+        pieces = pd.Series(np.split(shingle, starts[1:]) if len(starts) else [], dtype=object)
+        return pd.DataFrame({"set_id": sets[own], "size": sizes[own], "fragment": fragment[starts], "before": before, "shingles": pieces})
 
     entries = docs.select(f"`{text}`").mapInArrow(cut, _ENTRY)
-    return entries.groupBy("part").applyInPandas(overlaps, _ENTRY).groupBy("part").applyInPandas(total, "set_id long, size int, shared array<long>")
+    counted = entries.groupBy("part").applyInPandas(count, _ENTRY)
+    return counted.groupBy("part").applyInPandas(total, "set_id long, size int, fragment int, before int, shingles array<long>")
 
 
 def _small(rows: DataFrame) -> DataFrame:
@@ -134,79 +152,60 @@ def _small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a, b`` of sets that are similar enough."""
-    pairs = _small(pairs)
-    side = lambda n: sets.join(pairs, F.col("set_id") == F.col(n)).select("a", "b", F.col("size").alias(f"size_{n}"), F.col("shared").alias(f"shared_{n}"))
-    overlap = F.size(F.array_intersect("shared_a", "shared_b"))
-    percent = round(100 * threshold)
-    return side("a").join(side("b"), ["a", "b"]).where(100 * overlap >= percent * (F.col("size_a") + F.col("size_b") - overlap)).select("a", "b")
-
-
-def _mixed(sets: DataFrame, found: DataFrame | None, shingles: Column) -> DataFrame:
-    """``shingle, set_id, size, component`` where sets of several components meet in one of the given shingles."""
-    own = sets.select("set_id", "size", shingles.alias("some"))
-    if found is None:
-        own = own.withColumn("component", F.col("set_id"))
-    else:
-        own = own.join(_small(found), F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
-    met = own.select(F.explode("some").alias("shingle"), "set_id", "size", "component")
-    group = Window.partitionBy("shingle")
-    ends = met.select("*", F.min("component").over(group).alias("_low"), F.max("component").over(group).alias("_high"))
-    return ends.where("_low <> _high").drop("_low", "_high").checkpoint()
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of sets that are similar enough: overlaps are counted by fragment and summed per pair."""
+    side = lambda n: sets.select(F.col("set_id").alias(n), "fragment", F.col("size").alias(f"size_{n}"), F.col("shingles").alias(f"in_{n}"))
+    met = side("a").join(_small(pairs), "a").join(side("b"), ["b", "fragment"])
+    partial = F.size(F.array_intersect("in_a", "in_b"))
+    summed = met.groupBy("a", "b").agg(F.sum(partial).alias("shared"), F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b"))
+    return summed.where(100 * F.col("shared") >= percent * (F.col("size_a") + F.col("size_b") - F.col("shared"))).select("a", "b")
 
 
-def _with_leaders(mixed: DataFrame, turn: int) -> DataFrame:
-    """Each set with the leader of another component that it shares most of the shingles with."""
-    rank = F.xxhash64("component", F.lit(turn))
-    leaders = mixed.groupBy("shingle").agg(F.min(F.struct(rank.alias("r"), F.col("set_id").alias("b"), F.col("component").alias("c"))).alias("lead"))
-    met = mixed.join(leaders, "shingle").where(F.col("component") != F.col("lead.c"))
-    counted = met.groupBy(F.col("set_id").alias("a"), F.col("lead.b").alias("b")).count()
-    return counted.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+def _meetings(sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle, set_id, size, ahead, reach`` of the shingles in which a set can first meet a partner.
 
-
-def _meetings(size: Column) -> Column:
-    """In how many shingles of their prefixes two sets must meet; it lengthens the prefixes by as many."""
-    return F.floor(size / 16) + 1
+    ``ahead`` counts the set's shingles before it, ``reach`` is the size of the largest possible partner.
+    """
+    prefix = F.col("size") - F.ceil(percent * F.col("size") / 100) + 1
+    first = F.slice("shingles", F.lit(1), F.greatest(prefix - F.col("before"), F.lit(0)).cast("int"))
+    met = sets.select("set_id", "size", "before", F.posexplode(first).alias("at", "shingle")).withColumn("ahead", F.col("before") + F.col("at"))
+    reach = F.floor(((100 + percent) * (F.col("size") - F.col("ahead")) - percent * F.col("size")) / percent)
+    return met.select("shingle", "set_id", "size", "ahead", reach.alias("reach"))
+
+
+def _open(met: DataFrame) -> DataFrame:
+    """Meetings where sizes allow a link with a set of another component."""
+    for _ in range(2):
+        ends = met.groupBy("shingle").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.min(F.struct("size", "component")).alias("least"), F.max(F.struct("reach", "component")).alias("most"),
+        )
+        own = lambda end: F.col("component") == F.col(f"{end}.component")
+        fits = (own("least") | (F.col("least.size") <= F.col("reach"))) & (own("most") | (F.col("most.reach") >= F.col("size")))
+        met = met.join(ends.where("low <> high"), "shingle").where(fits).select(*met.columns).checkpoint()
+    return met
 
 
-def _across(mixed: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of sets of different components that meet often enough and are near in size."""
-    other = mixed.select("shingle", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
-    near = F.least("size", "size_b") >= threshold * F.greatest("size", "size_b") - 1e-9
-    apart = (F.col("set_id") < F.col("b")) & (F.col("component") != F.col("component_b"))
-    met = mixed.join(other, "shingle").where(apart & near).groupBy(F.col("set_id").alias("a"), "b")
-    return met.agg(F.count("*").alias("n"), F.min(F.least("size", "size_b")).alias("size")).where(F.col("n") >= _meetings(F.col("size"))).select("a", "b")
+def _pairs(met: DataFrame, others: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` that meet in a shingle, belong to different components and are near enough in size."""
+    other = others.select("shingle", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("reach").alias("reach_b"), F.col("component").alias("component_b"))
+    near = (F.col("size_b") <= F.col("reach")) & (F.col("size") <= F.col("reach_b")) & (F.col("component") != F.col("component_b"))
+    ends = F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")
+    return met.join(other, "shingle").where(near).select(*ends).distinct().checkpoint()
 
 
 def set_components(sets: DataFrame, threshold: float) -> DataFrame:
-    """``node, component`` of all sets that are linked with another.
-
-    The first turns look at a few shingles of each set, which joins most groups.
-    The turns after them look at whole prefixes, where no link can hide.
-    """
-    # Shingles that nobody else has come first in a set's order, so they use up its prefix.
-    prefix = F.col("size") - F.ceil(threshold * F.col("size") - F.lit(1e-9)) + _meetings(F.col("size")) - (F.col("size") - F.size("shared"))
-    whole = F.slice("shared", F.lit(1), F.greatest(prefix.cast("int"), F.lit(0)))
-    links, found = sets.sparkSession.createDataFrame([], "a long, b long"), None
-    for turn in range(LAST_TURN + 1):
-        quick = turn < QUICK_TURNS
-        mixed = _mixed(sets, found, F.slice("shared", 1 + 4 * turn, 4) if quick else whole)
-        sizes = mixed.groupBy("shingle", "component").count().groupBy("shingle").agg(
-            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("own")
-        )
-        members, pairs = sizes.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("own")) / 2)).first()
-        if not members:
-            if quick:
-                continue
-            break
-        last = not quick and (pairs <= 4 * members or turn == LAST_TURN)
-        chosen = (_across(mixed, threshold) if last else _with_leaders(mixed, turn)).checkpoint()
-        links = links.union(_linked(chosen, sets, threshold)).distinct().checkpoint()
-        found = components(links)
-        if last:
-            break
-    return components(links) if found is None else found
+    """``node, component`` of all sets that are linked with another."""
+    percent = round(100 * threshold)
+    met = _open(_meetings(sets, percent).withColumn("component", F.col("set_id")))
+    first = F.min_by(F.struct("set_id", "size", "reach", "component"), F.struct("ahead", "set_id"))
+    leaders = met.groupBy("shingle").agg(first.alias("leader")).select("shingle", "leader.*")
+    links = _linked(_pairs(met, leaders), sets, percent).checkpoint()
+    found = components(links)
+    grouped = met.drop("component").join(_small(found), F.col("set_id") == F.col("node"), "left")
+    left = _open(grouped.select(*(c for c in met.columns if c != "component"), F.coalesce("component", "set_id").alias("component")))
+    more = _linked(_pairs(left, left), sets, percent).checkpoint()
+    return found if more.isEmpty() else components(links.union(more))
 
 
 def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -219,7 +218,9 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     """
     share_checkpoints(docs.sparkSession)
     rows = with_set(docs, key, text).checkpoint()
-    sets = shared_sets(docs, text, threshold).checkpoint()
+    shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    fragments = max(-(-shingles // FRAGMENT), docs.sparkSession.sparkContext.defaultParallelism)
+    sets = shared_sets(docs, text, threshold, fragments).checkpoint()
     found = set_components(sets, threshold)
     least = rows.where("set_id is not null").groupBy("set_id").agg(F.min(f"`{key}`").alias("_key"))
     named = least.join(found, F.col("set_id") == F.col("node"), "left").select(
@@ -237,7 +238,8 @@ def without_near_duplicates(docs: DataFrame, text: str = "text", threshold: floa
     Rows are told apart by their place, so repeated or null keys don't matter;
     ``docs`` must give its rows in the same order when read again, as files do.
     """
-    placed = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = near_duplicate_components(placed, "_row", text, threshold)
-    first = groups.where("_row = component_id").select("_row")
-    return placed.join(first, "_row", "left_semi").select(*(f"`{c}`" for c in docs.columns))
+    row = unused(docs, "_row")
+    placed = docs.withColumn(row, F.monotonically_increasing_id())
+    groups = near_duplicate_components(placed, row, text, threshold)
+    first = groups.where(F.col(row) == F.col("component_id")).select(row)
+    return placed.join(first, row, "left_semi").select(*(f"`{c}`" for c in docs.columns))

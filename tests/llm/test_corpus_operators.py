@@ -163,6 +163,30 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert near_duplicates.near_duplicate_components(table.limit(0)).count() == 0
 
 
+def test_groups_of_near_copies_and_shared_passages_match_all_pairs(spark):
+    rng = random.Random(16)
+    rows = []
+    for group in range(6):
+        base = prose(rng, rng.choice([30, 70, 110])).split()
+        for copy in range(25):
+            # Copies lie on both sides of the limit, and some only share a passage.
+            words = list(base) if copy % 5 else base[: len(base) * 2 // 3] + prose(rng, rng.randint(1, 30)).split()
+            for _ in range(rng.randint(0, 4)):
+                words[rng.randrange(len(words))] = f"new{rng.randrange(40)}"
+            rows.append((1000 - len(rows), " ".join(words)))
+    rng.shuffle(rows)
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, near_duplicates.near_duplicate_components(table).collect()))
+    assert got == sorted(brute_components(rows))
+    assert 10 < len({r[2] for r in got}) < 140
+    named = table.withColumn("_row", F.lit("kept"))
+    unique = near_duplicates.without_near_duplicates(named)
+    assert unique.columns == named.columns
+    component = {r[0]: r[2] for r in got}
+    assert sorted(component[r.doc_id] for r in unique.collect()) == sorted(set(component.values()))
+    assert {r._row for r in unique.collect()} == {"kept"}
+
+
 def test_recurrent_gradients_match_differences():
     rng = np.random.default_rng(0)
     weights = {k: v.astype(np.float64) for k, v in recurrent.new_weights(np.ones(64)).items()}
