@@ -37,7 +37,7 @@ THRESHOLD = 0.75
 #: Tables of so many rows of two numbers may go to every task.
 BROADCAST_ROWS = 100_000
 #: Shingles of a fragment, about.
-FRAGMENT = 1 << 22
+FRAGMENT = 1 << 21
 #: Bits of a shingle's number below its frequency; of all bits of its hash, they are kept.
 ORDER_BITS = 58
 #: Shingles in more sets count as equally frequent.
@@ -97,7 +97,7 @@ def shared_sets(docs: DataFrame, text: str, threshold: float, fragments: int) ->
         return [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + 4 * [pa.binary()])]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text, 16 << 20):
+        for part in slices(batches, text, 8 << 20):
             own = {number: found for found, number in _sets(part.column(text)) if len(found)}
             if not own:
                 continue
@@ -143,8 +143,9 @@ def shared_sets(docs: DataFrame, text: str, threshold: float, fragments: int) ->
         return pd.DataFrame({"set_id": sets[own], "size": sizes[own], "fragment": fragment[starts], "before": before, "shingles": pieces})
 
     entries = docs.select(f"`{text}`").mapInArrow(cut, _ENTRY)
-    counted = entries.groupBy("part").applyInPandas(count, _ENTRY)
-    return counted.groupBy("part").applyInPandas(total, "set_id long, size int, fragment int, before int, shingles array<long>")
+    # As many tasks as fragments, so that no task grows with the table.
+    dealt = lambda rows: rows.repartition(fragments, "part").groupBy("part")
+    return dealt(dealt(entries).applyInPandas(count, _ENTRY)).applyInPandas(total, "set_id long, size int, fragment int, before int, shingles array<long>")
 
 
 def _small(rows: DataFrame) -> DataFrame:
