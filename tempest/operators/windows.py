@@ -22,11 +22,16 @@ def window_count(
     slide: str | None = None,
     key: str = "id",
     ts: str = "ts",
+    rows: str | None = None,
 ) -> DataFrame:
-    """Per key and window: ``key, cnt, window_end``; ``cnt`` counts non-null keys."""
+    """Per key and window: ``key, cnt, window_end``; ``cnt`` counts non-null keys.
+
+    ``rows`` names one more column, with the number of rows in the window, null keys too.
+    """
     win = F.window(ts, size, slide) if slide else F.window(ts, size)
     grouped = df.where(F.col(ts).isNotNull()).groupBy(F.col(key), win.alias("window"))
-    return grouped.agg(F.count(key).alias("cnt")).select(key, "cnt", F.col("window.end").alias("window_end"))
+    counted = grouped.agg(F.count(key).alias("cnt"), *([F.count("*").alias(rows)] if rows else []))
+    return counted.select(key, "cnt", F.col("window.end").alias("window_end"), *([rows] if rows else []))
 
 
 def window_count_avg(

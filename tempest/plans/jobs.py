@@ -2,6 +2,7 @@
 
     python -m tempest.plans.jobs NAME --input IN --output OUT [--checkpoint CK]
                                       [--bootstrap-servers HOSTS] [--continuous SECONDS]
+                                      [--batch-limit N]
     python -m tempest.plans.jobs --list
 
 Batch jobs read a folder of sensor text files (or of topic records) and
@@ -15,14 +16,19 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tempest.plans import lines
+from tempest.plans.summaries import refresh_hourly_summary
 from tempest.session import configure
 from tempest.sources.sinks import csv_sink, insert_into
-from tempest.sources.text import number_lines_stream
+from tempest.sources.text import number_lines_stream, read_lines
+from tempest.sources.topic import decode_readings
 from tempest.streaming import jobs as stream_jobs
+from tempest.streaming import tables
+from tempest.streaming.alerts import jump_alerts
 
 
 def _parquet(df: DataFrame, out: str) -> None:
@@ -52,8 +58,13 @@ def _trigger(args) -> dict:
     return {"processingTime": f"{args.continuous} seconds"} if args.continuous else {"availableNow": True}
 
 
-def _wait(query) -> None:
-    query.awaitTermination()
+def _wait(*queries) -> None:
+    for query in queries:
+        query.awaitTermination()
+
+
+def _topic(spark: SparkSession, args) -> DataFrame:
+    return stream_jobs.topic_stream(spark, "sensor", args.bootstrap_servers, args.input, args.batch_limit)
 
 
 def _lines_windows(slide: str | None, sql: bool):
@@ -67,23 +78,54 @@ def _lines_windows(slide: str | None, sql: bool):
 
 def _lines_moving(spark: SparkSession, args) -> None:
     numbered = f"{args.checkpoint}/numbered-lines"
-    _wait(number_lines_stream(spark, args.input, numbered, f"{args.checkpoint}/numbering", _trigger(args)))
+    numbering = number_lines_stream(spark, args.input, numbered, f"{args.checkpoint}/numbering", _trigger(args))
+    if not args.continuous:
+        _wait(numbering)
     frame = stream_jobs.lines_moving_count_avg(spark, numbered)
-    _wait(stream_jobs.write_files(frame, args.output, f"{args.checkpoint}/frames", trigger=_trigger(args)))
+    _wait(stream_jobs.write_files(frame, args.output, f"{args.checkpoint}/frames", trigger=_trigger(args)), numbering)
 
 
 def _topic_filter(spark: SparkSession, args) -> None:
-    decoded = stream_jobs.decoded_topic_stream(spark, "sensor", args.bootstrap_servers, args.input)
+    decoded = decode_readings(_topic(spark, args))
     sink = stream_jobs.filter_sensor_sink(records_path=args.output, bootstrap_servers=args.bootstrap_servers)
     _wait(insert_into(decoded.where("id = 'sensor_1'").select("id", "temperature"), sink, args.checkpoint, _trigger(args)))
 
 
 def _topic_count(spark: SparkSession, args) -> None:
-    decoded = stream_jobs.decoded_topic_stream(spark, "sensor", args.bootstrap_servers, args.input)
+    decoded = decode_readings(_topic(spark, args))
     _wait(stream_jobs.write_updates(stream_jobs.count_per_id(decoded), args.output, args.checkpoint, _trigger(args)))
 
 
+def _topic_readings(spark: SparkSession, args) -> None:
+    paths = f"{args.output}/readings", f"{args.output}/quarantine"
+    _wait(tables.load_distinct_readings(_topic(spark, args), *paths, args.checkpoint, _trigger(args)))
+
+
+def _topic_latest(spark: SparkSession, args) -> None:
+    _wait(tables.keep_latest(_topic(spark, args), args.output, args.checkpoint, _trigger(args)))
+
+
+def _topic_jumps(spark: SparkSession, args) -> None:
+    alerts = jump_alerts(decode_readings(_topic(spark, args)))
+    _wait(stream_jobs.write_files(alerts, args.output, args.checkpoint, trigger=_trigger(args)))
+
+
+def _window_losses(spark: SparkSession, args) -> None:
+    readings = stream_jobs.read_readings_stream(spark, args.input, args.batch_limit or 1)
+    _wait(*stream_jobs.count_windows(readings, args.output, args.checkpoint, trigger=_trigger(args)))
+    stream_jobs.window_losses(spark, args.output).write.parquet(f"{args.output}/losses/{uuid4().hex}")
+
+
+def _hourly_summary(spark: SparkSession, args) -> None:
+    refresh_hourly_summary(read_lines(spark, args.input), args.output)
+
+
 WRITERS = {
+    "topic_readings_table": _topic_readings,
+    "topic_latest_per_sensor": _topic_latest,
+    "topic_jump_alerts": _topic_jumps,
+    "window_loss_report": _window_losses,
+    "hourly_summary_refresh": _hourly_summary,
     "lines_filter_to_csv_folder": _lines_filter_to_csv,
     "lines_to_topic_loader": _lines_to_topic,
     "lines_tumble_count": _lines_windows(None, sql=False),
@@ -102,6 +144,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--checkpoint")
     parser.add_argument("--bootstrap-servers")
     parser.add_argument("--continuous", type=int, default=0, help="trigger interval in seconds; 0 processes what is available")
+    parser.add_argument("--batch-limit", type=int, help="messages from Kafka, or files, that one micro-batch takes at most")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.name:
@@ -113,7 +156,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.name in BATCH:
         _parquet(BATCH[args.name](spark, args.input), args.output)
     elif args.name in WRITERS:
-        if args.name not in ("lines_filter_to_csv_folder", "lines_to_topic_loader") and not args.checkpoint:
+        if args.name not in ("lines_filter_to_csv_folder", "lines_to_topic_loader", "hourly_summary_refresh") and not args.checkpoint:
             parser.error("streaming jobs need --checkpoint")
         WRITERS[args.name](spark, args)
     else:

@@ -28,3 +28,8 @@ def sensor_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of text files without damage, for jobs that stop at a bad line."""
     return load(spark, data_dir, "clean_lines")
+
+
+def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of a later delivery, in which some files come again."""
+    return load(spark, data_dir, "resent_lines")

@@ -54,7 +54,8 @@ def _text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _decode_columns(records: DataFrame) -> DataFrame:
+def decode_all(records: DataFrame) -> DataFrame:
+    """All messages with a value: decoded fields and ``value_text``, ``reason`` null where decoding succeeds."""
     messages = records.where(F.col("value").isNotNull()).select(
         "partition", "offset", F.col("timestamp").alias("broker_time"), _text(F.col("value")).alias("_raw")
     )
@@ -72,7 +73,7 @@ def decode_readings(records: DataFrame) -> DataFrame:
 
     A message that does not decode fails the run, naming it.
     """
-    decoded = _decode_columns(records)
+    decoded = decode_all(records)
     checked = decoded.where(
         F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
             F.raise_error(
@@ -92,7 +93,7 @@ def decode_readings(records: DataFrame) -> DataFrame:
 
 def bad_messages(records: DataFrame) -> DataFrame:
     """Messages whose value does not decode: ``partition, offset, value, reason``."""
-    decoded = _decode_columns(records)
+    decoded = decode_all(records)
     return decoded.where(F.col("reason").isNotNull()).select(
         "partition", "offset", F.col("value_text").alias("value"), "reason"
     )

@@ -25,7 +25,6 @@ from tempest.sources.topic import decode_readings, read_topic
 from tempest.streaming.changelog import count_log_stream
 
 AVAILABLE_NOW = {"availableNow": True}
-DROPPED = "batch_id BIGINT, dropped BIGINT"
 
 
 def read_readings_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -68,41 +67,44 @@ def latest_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return rows.drop("_r", "batch_id")
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as too late, over its recent batches."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark) or 0
-    return total
+def count_windows(
+    readings: DataFrame, out: str, checkpoint: str, size: str = "10 seconds", slide: str | None = None, delay: str = "1 second",
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """Count readings per id and closed window, and all readings per hour, late or not.
 
+    Starts two queries over the same stream: one appends each window to ``out`` when it closes,
+    the other keeps the number of rows that arrived.  :func:`closed_windows` and
+    :func:`window_losses` read the results.
+    """
+    timed = with_event_time(readings.where(F.col("timestamp").isNotNull()), "timestamp", "ts", delay)
+    closed = windows.window_count(timed, size, slide, rows="n")
+    # Arrivals need no watermark; a row counts once for each window that it belongs to.
+    arrived = readings.where(F.col("timestamp").isNotNull()).select(F.timestamp_seconds("timestamp").alias("ts"))
+    placed = arrived.select(F.window("ts", size, slide) if slide else F.window("ts", size))
+    received = placed.groupBy(F.date_trunc("hour", "window.start").alias("hour_start")).agg(F.count("*").alias("received"))
+    return [
+        write_files(closed, f"{out}/windows", f"{checkpoint}/windows", trigger=trigger),
+        write_updates(received, f"{out}/received", f"{checkpoint}/received", trigger),
+    ]
 
-def keep_dropped(spark: SparkSession, query: StreamingQuery, path: str, every: float = 1.0) -> StreamingQuery:
-    """Wait for a query to finish and save how many late rows each batch dropped.
 
-    Spark retains the progress of recent batches only, so it is read every
-    ``every`` seconds while the query runs.  :func:`dropped_in_all` adds up the folder.
-    """
-    # The folder can be read even if no row is ever dropped.
-    spark.createDataFrame([], DROPPED).write.mode("append").parquet(path)
-    saved: dict[int, int] = {}
-    done = False
-    while not done:
-        try:
-            done = query.awaitTermination(every)
-        finally:
-            found = {p.batchId: sum(op.numRowsDroppedByWatermark for op in p.stateOperators) for p in query.recentProgress}
-            new = {batch: n for batch, n in found.items() if n > saved.get(batch, 0)}
-            if new:
-                spark.createDataFrame(list(new.items()), DROPPED).coalesce(1).write.mode("append").parquet(path)
-                saved |= new
-    return query
+def closed_windows(spark: SparkSession, out: str) -> DataFrame:
+    """``id, cnt, window_end`` of every window that :func:`count_windows` has closed."""
+    return spark.read.parquet(f"{out}/windows").select("id", "cnt", "window_end")
 
 
-def dropped_in_all(spark: SparkSession, path: str) -> int:
-    """Late rows dropped over all runs of a job, as saved by :func:`keep_dropped`; a repeated batch counts once."""
-    batches = spark.read.schema(DROPPED).parquet(path).groupBy("batch_id").agg(F.max("dropped").alias("n"))
-    return batches.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+def window_losses(spark: SparkSession, out: str, size: str = "10 seconds") -> DataFrame:
+    """Per hour of event time: rows ``received``, ``counted`` in closed windows, and ``dropped`` as late.
+
+    Both counts come from what was written, so they hold over any number of restarts.  Rows
+    of windows that are still open count as dropped until those close.
+    """
+    start = F.date_trunc("hour", F.col("window_end") - F.expr(f"INTERVAL {size}"))
+    counted = spark.read.parquet(f"{out}/windows").groupBy(start.alias("hour_start")).agg(F.sum("n").alias("counted"))
+    joined = latest_updates(spark, f"{out}/received", ["hour_start"]).join(counted, "hour_start", "left")
+    counted = F.coalesce("counted", F.lit(0))
+    return joined.select("hour_start", "received", counted.alias("counted"), (F.col("received") - counted).alias("dropped"))
 
 
 def run(query: StreamingQuery) -> StreamingQuery:
@@ -114,13 +116,28 @@ def run(query: StreamingQuery) -> StreamingQuery:
 # --- topic pipelines ---------------------------------------------------------
 
 
+def topic_stream(
+    spark: SparkSession, topic: str = "sensor", bootstrap_servers: str | None = None, records_path: str | None = None,
+    batch_limit: int | None = None,
+) -> DataFrame:
+    """Messages of a topic as a stream.
+
+    ``batch_limit`` bounds what one micro-batch takes: messages from Kafka (1,000,000 if not
+    given), files from a folder of records (1 if not given).
+    """
+    if bootstrap_servers:
+        options = {"maxOffsetsPerTrigger": str(batch_limit or 1_000_000), "startingOffsets": "earliest"}
+    else:
+        options = {"maxFilesPerTrigger": str(batch_limit or 1)}
+    return read_topic(spark, topic, bootstrap_servers, records_path, stream=True, options=options)
+
+
 def decoded_topic_stream(
-    spark: SparkSession, topic: str = "sensor", bootstrap_servers: str | None = None, records_path: str | None = None
+    spark: SparkSession, topic: str = "sensor", bootstrap_servers: str | None = None, records_path: str | None = None,
+    batch_limit: int | None = None,
 ) -> DataFrame:
     """Readings decoded from topic messages as a stream (see :func:`decode_readings`)."""
-    options = {"maxFilesPerTrigger": "1"} if not bootstrap_servers else {}
-    records = read_topic(spark, topic, bootstrap_servers, records_path, stream=True, options=options)
-    return decode_readings(records)
+    return decode_readings(topic_stream(spark, topic, bootstrap_servers, records_path, batch_limit))
 
 
 def tumble_counts(decoded: DataFrame, size: str = "10 seconds", delay: str = "1 second") -> DataFrame:

@@ -246,52 +246,6 @@ def test_quarantine_load_rerun_adds_nothing(spark, scratch_dir, lines_df):
     assert {(r.line_id, r.reason) for r in bad_again.collect()} == report
 
 
-def test_stream_window_drops_late_rows_and_counts_them(spark, scratch_dir):
-    from tempest.functions.time import with_event_time
-    from tempest.operators.windows import window_count
-    from tempest.schemas import SEQ_READING_SCHEMA
-    from tempest.streaming import jobs
-
-    src = tempfile.mkdtemp(dir=scratch_dir.replace("file:", ""))
-    # one row per micro-batch: key a at seconds 101, 112, 103, 104, 110, then b at 999 to flush
-    rows = [(1, "a", 101, 1.0), (2, "a", 112, 1.0), (3, "a", 103, 1.0), (4, "a", 104, 1.0), (5, "a", 110, 1.0), (6, "b", 999, 1.0)]
-    for i, r in enumerate(rows):
-        spark.createDataFrame([r], SEQ_READING_SCHEMA).coalesce(1).write.mode("append").parquet(src + "/in")
-        for path in os.listdir(src + "/in"):
-            if path.startswith("part-") and os.path.getmtime(os.path.join(src, "in", path)) > 1_700_000_000:
-                os.utime(os.path.join(src, "in", path), (1_600_000_000 + i, 1_600_000_000 + i))
-    stream = jobs.read_readings_stream(spark, src + "/in", 1)
-    counts = window_count(with_event_time(stream, "timestamp", "ts", "1 second"), "10 seconds")
-    query = jobs.write_files(counts, src + "/out", src + "/ck")
-    query.awaitTermination()
-    got = sorted((r.id, r.window_end.second + 60 * r.window_end.minute, r.cnt) for r in spark.read.parquet(src + "/out").collect())
-    assert got == [("a", 110, 2), ("a", 120, 2)]
-    assert jobs.dropped_by_watermark(query) == 1
-
-
-def test_late_rows_are_counted_beyond_the_retained_batches(spark, scratch_dir):
-    from tempest.functions.time import with_event_time
-    from tempest.operators.windows import window_count
-    from tempest.streaming import jobs
-
-    src = tempfile.mkdtemp(dir=scratch_dir.replace("file:", ""))
-    os.makedirs(src + "/in")
-    # One row per micro-batch; the one at second 104 comes too late.
-    for i, second in enumerate([101, 112, 103, 104, 113, 114, 115, 116]):
-        path = f"{src}/in/part-{i}.parquet"
-        pq.write_table(pa.table({"seq": [i], "id": ["a"], "timestamp": [second], "temperature": [1.0]}), path)
-        os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
-    try:
-        stream = jobs.read_readings_stream(spark, src + "/in", 1)
-        counts = window_count(with_event_time(stream, "timestamp", "ts", "1 second"), "10 seconds")
-        query = jobs.keep_dropped(spark, jobs.write_files(counts, src + "/out", src + "/ck"), src + "/dropped", every=0.1)
-    finally:
-        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
-    assert jobs.dropped_by_watermark(query) == 0
-    assert jobs.dropped_in_all(spark, src + "/dropped") == 1
-
-
 def test_text_folder_names_may_hold_spaces_and_signs(spark, scratch_dir):
     folder = f"{scratch_dir}/my sensors+x"
     os.makedirs(folder)
