@@ -18,10 +18,9 @@ numbers are cut into blocks of ``block_size``:
 3. a join on (key, block) -- which reuses the window's partitioning -- adds
    that prefix to each row.
 
-The withdrawn value of a row is always the value the previous row added:
-inside a block it comes from the same fold one row back, at a block's first
-row from the previous block's last state.  The log is therefore
-consistent however the floating-point sums are grouped.
+All keys take this one way, whatever their size.  A running mean may leave rows out that
+don't change it, while its sum moves on; the value it withdraws is therefore carried
+along, from row to row and from block to block, exactly as it was added.
 """
 
 from __future__ import annotations
@@ -37,34 +36,13 @@ DEFAULT_BLOCK = 1 << 20
 _UNB = Window.unboundedPreceding
 
 
-def _blocked(df: DataFrame, key: str, order: str, block_size: int | None) -> tuple[DataFrame, list[str], list[str]]:
+def _blocked(df: DataFrame, key: str, order: str, block_size: int) -> tuple[DataFrame, list[str], list[str]]:
     keyed, gk = with_group_keys(df, [key])
-    if block_size is None:
-        # One block per key: the in-block fold is the whole fold.
-        return keyed.withColumn("_blk", F.lit(0).cast("bigint")), gk, gk + ["_blk"]
     # Non-null, so both consumers of the blocked rows plan the same exchange and Spark reuses it.
     keyed = keyed.withColumn("_blk", F.coalesce(F.floor(F.col(order) / block_size), F.lit(0).cast("bigint")))
     return keyed, gk, gk + ["_blk"]
 
 
-DEFAULT_HOT_ROWS = 1 << 22
-
-
-def _split_by_size(df: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Rows of keys with more than ``hot_rows`` rows, and the rest.
-
-    The hot-key table comes from a partial count and holds at most
-    (rows / ``hot_rows``) keys, so it is broadcast to split the input.
-    """
-    keyed, gk = with_group_keys(df, [key], prefix="_h")
-    counts = keyed.groupBy(*gk).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = F.broadcast(counts.where(F.col("_rows") > hot_rows).select(*gk))
-    return (
-        keyed.join(hot, on=gk, how="left_semi").drop(*gk),
-        keyed.join(hot, on=gk, how="left_anti").drop(*gk),
-    )
-
-
 def _key_from(df: DataFrame, key: str, gk: list[str]) -> Column:
     """The key rebuilt from its non-null stand-ins.
 
@@ -72,7 +50,7 @@ def _key_from(df: DataFrame, key: str, gk: list[str]) -> Column:
     column) leaves both consumers of the windowed rows with the same
     columns, so Spark plans one shuffle for them.
     """
-    key_type = dict((f.name, f.dataType) for f in df.schema.fields)[key]
+    key_type = df.schema[gk[0]].dataType
     return F.when(F.col(gk[1]), F.lit(None).cast(key_type)).otherwise(F.col(gk[0])).alias(key)
 
 
@@ -89,29 +67,15 @@ def _emit(rows: DataFrame, entries: Column) -> DataFrame:
     return rows.select(F.inline(entries))
 
 
-def count_log(
-    df: DataFrame, key: str = "id", order: str = "seq", block_size: int = DEFAULT_BLOCK, hot_rows: int = DEFAULT_HOT_ROWS
-) -> DataFrame:
-    """Log of the running count of non-null keys: ``is_add, step, key, cnt``.
-
-    Keys with more than ``hot_rows`` rows are folded in blocks; the others,
-    each bounded by ``hot_rows``, in one window per key.
-    """
-    hot, cold = _split_by_size(df, key, hot_rows)
-    return _count_log(hot, key, order, block_size, True).unionByName(_count_log(cold, key, order, block_size, False))
-
-
-def _count_log(df: DataFrame, key: str, order: str, block_size: int, blocked: bool) -> DataFrame:
-    keyed, gk, part = _blocked(df, key, order, block_size if blocked else None)
-    rows = keyed.select(*part, key, F.row_number().over(Window.partitionBy(*part).orderBy(order)).alias("_rn"))
-    if blocked:
-        blocks = keyed.groupBy(*part).agg(F.count(F.lit(1)).alias("_rows"))
-        earlier = Window.partitionBy(*gk).orderBy("_blk").rowsBetween(_UNB, -1)
-        prefix = blocks.select(*part, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_p"))
-        joined = rows.join(prefix, on=part)
-    else:
-        joined = rows.withColumn("_p", F.lit(0).cast("bigint"))
-    step = (F.col("_p") + F.col("_rn")).cast("bigint")
+def count_log(df: DataFrame, key: str = "id", order: str = "seq", block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Log of the running count of non-null keys: ``is_add, step, key, cnt``."""
+    keyed, gk, part = _blocked(df, key, order, block_size)
+    rows = keyed.select(*part, F.row_number().over(Window.partitionBy(*part).orderBy(order)).alias("_rn"))
+    blocks = keyed.groupBy(*part).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*gk).orderBy("_blk").rowsBetween(_UNB, -1)
+    prefix = blocks.select(*part, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_p"))
+    joined = rows.join(prefix, on=part).select(_key_from(rows, key, gk), (F.col("_p") + F.col("_rn")).cast("bigint").alias("_step"))
+    step = F.col("_step")
     cnt = F.when(F.col(key).isNotNull(), step).otherwise(F.lit(0).cast("bigint"))
     entries = F.when(step == 1, F.array(_entry(True, step, key, {"cnt": cnt}))).when(
         F.col(key).isNotNull(), F.array(_entry(False, step, key, {"cnt": cnt - 1}), _entry(True, step, key, {"cnt": cnt}))
@@ -146,21 +110,13 @@ def avg_log(
     order: str = "seq",
     block_size: int = DEFAULT_BLOCK,
     out: str = "avg_temperature",
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Log of the running mean of non-null values: ``is_add, step, key, <out>``.
 
-    A row leaves the mean unchanged -- and emits nothing -- as ``same_mean`` says.
-    Keys with more than ``hot_rows`` rows are folded in blocks.
+    A row leaves the mean unchanged -- and emits nothing -- as ``same_mean`` says.  What a row
+    withdraws is the very value that was added last.
     """
-    hot, cold = _split_by_size(df, key, hot_rows)
-    return _avg_log(hot, key, value, order, block_size, out, True).unionByName(
-        _avg_log(cold, key, value, order, block_size, out, False)
-    )
-
-
-def _avg_log(df: DataFrame, key: str, value: str, order: str, block_size: int, out: str, blocked: bool) -> DataFrame:
-    keyed, gk, part = _blocked(df, key, order, block_size if blocked else None)
+    keyed, gk, part = _blocked(df, key, order, block_size)
     w = Window.partitionBy(*part).orderBy(order)
     run = keyed.select(
         *part,
@@ -170,47 +126,32 @@ def _avg_log(df: DataFrame, key: str, value: str, order: str, block_size: int, o
         F.count(value).over(w.rowsBetween(_UNB, 0)).alias("_c"),
         F.row_number().over(w).alias("_rn"),
     )
-    run = run.withColumns({"_ps": F.lag("_s").over(w), "_pc": F.lag("_c").over(w)})
-    if blocked:
-        blocks = run.groupBy(*part).agg(
-            F.max_by("_s", order).alias("_bs"), F.max("_c").alias("_bc"), F.count(F.lit(1)).alias("_br")
-        )
-        earlier = Window.partitionBy(*gk).orderBy("_blk").rowsBetween(_UNB, -1)
-        prefix = blocks.select(
-            *part,
-            F.sum("_bs").over(earlier).alias("_pre_s"),
-            F.coalesce(F.sum("_bc").over(earlier), F.lit(0)).alias("_pre_c"),
-            F.coalesce(F.sum("_br").over(earlier), F.lit(0)).alias("_pre_rows"),
-            "_bs",
-            "_bc",
-        )
-        prefix = prefix.withColumn("_last", _mean(_sum(F.col("_pre_s"), F.col("_bs")), F.col("_pre_c") + F.col("_bc")))
-        prefix = prefix.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*gk).orderBy("_blk"))).drop("_bs", "_bc", "_last")
-        joined = run.join(prefix, on=part)
-    else:
-        joined = run.withColumns(
-            {
-                "_pre_s": F.lit(None).cast("double"),
-                "_pre_c": F.lit(0).cast("bigint"),
-                "_pre_rows": F.lit(0).cast("bigint"),
-                "_carry": F.lit(None).cast("double"),
-            }
-        )
+    run = run.withColumns({"_ps": F.lag("_s").over(w), "_pc": F.coalesce(F.lag("_c").over(w), F.lit(0))})
+    earlier = Window.partitionBy(*gk).orderBy("_blk").rowsBetween(_UNB, -1)
+    blocks = keyed.groupBy(*part).agg(F.sum(value).alias("_bs"), F.count(value).alias("_bc"), F.count(F.lit(1)).alias("_br"))
+    prefix = blocks.select(
+        *part,
+        F.sum("_bs").over(earlier).alias("_pre_s"),
+        F.coalesce(F.sum("_bc").over(earlier), F.lit(0)).alias("_pre_c"),
+        F.coalesce(F.sum("_br").over(earlier), F.lit(0)).alias("_pre_rows"),
+    )
     after = _mean(_sum(F.col("_pre_s"), F.col("_s")), F.col("_pre_c") + F.col("_c"))
-    before = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(
-        _mean(_sum(F.col("_pre_s"), F.col("_ps")), F.col("_pre_c") + F.col("_pc"))
+    before = _mean(_sum(F.col("_pre_s"), F.col("_ps")), F.col("_pre_c") + F.col("_pc"))
+    staged = run.join(prefix, on=part).select(
+        *part, order, (F.col("_pre_rows") + F.col("_rn")).cast("bigint").alias("_step"), after.alias("_after"), before.alias("_before"), "_value"
     )
-    step = (F.col("_pre_rows") + F.col("_rn")).cast("bigint")
-    staged = joined.select(_key_from(df, key, gk), step.alias("_step"), after.alias("_after"), before.alias("_before"), "_value")
-    st = F.col("_step")
-    entries = (
-        F.when(st == 1, F.array(_entry(True, st, key, {out: F.col("_after")})))
-        .when(
-            ~same_mean(F.col("_value"), F.col("_before"), F.col("_after")),
-            F.array(_entry(False, st, key, {out: F.col("_before")}), _entry(True, st, key, {out: F.col("_after")})),
-        )
+    changed = (F.col("_step") == 1) | ~same_mean(F.col("_value"), F.col("_before"), F.col("_after"))
+    # A struct, so that a mean that is null counts as added too.
+    staged = staged.withColumn("_added", F.when(changed, F.struct(F.col("_after").alias("v"))))
+    ends = staged.where("_added is not null").groupBy(*part).agg(F.max_by("_added", order).alias("_end"))
+    carried = blocks.select(*part).join(ends, part, "left").select(*part, F.last("_end", ignorenulls=True).over(earlier).alias("_carry"))
+    inside = F.last("_added", ignorenulls=True).over(w.rowsBetween(_UNB, -1))
+    log = staged.withColumn("_inside", inside).where("_added is not null").join(carried, on=part).select(
+        _key_from(staged, key, gk), "_step", F.col("_added.v").alias("_new"), F.coalesce("_inside", "_carry")["v"].alias("_old")
     )
-    return _emit(staged.where(entries.isNotNull()), entries)
+    st = F.col("_step")
+    add = _entry(True, st, key, {out: F.col("_new")})
+    return _emit(log, F.when(st == 1, F.array(add)).otherwise(F.array(_entry(False, st, key, {out: F.col("_old")}), add)))
 
 
 def _merge_top2(a1: Column, a2: Column, b1: Column, b2: Column) -> tuple[Column, Column]:
@@ -223,25 +164,16 @@ def top2_log(
     value: str = "temperature",
     order: str = "seq",
     block_size: int = DEFAULT_BLOCK,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Log of the running two highest values: ``is_add, step, key, value, rank``.
 
     Both slots start at the lowest double; a value strictly greater than the
     first slot shifts it down, else one strictly greater than the second
     replaces it.  Every row withdraws both previous ranks and adds both new
-    ones, changed or not.  Keys with more than ``hot_rows`` rows are folded
-    in blocks.
+    ones, changed or not.
     """
-    hot, cold = _split_by_size(df, key, hot_rows)
-    return _top2_log(hot, key, value, order, block_size, True).unionByName(
-        _top2_log(cold, key, value, order, block_size, False)
-    )
-
-
-def _top2_log(df: DataFrame, key: str, value: str, order: str, block_size: int, blocked: bool) -> DataFrame:
     low = F.lit(LOWEST_DOUBLE)
-    keyed, gk, part = _blocked(df, key, order, block_size if blocked else None)
+    keyed, gk, part = _blocked(df, key, order, block_size)
     keyed = keyed.withColumn("_v", usable_for_top(F.col(value)))
     w = Window.partitionBy(*part).orderBy(order)
     run = keyed.select(
@@ -255,20 +187,17 @@ def _top2_log(df: DataFrame, key: str, value: str, order: str, block_size: int,
         }
     )
     run = run.withColumns({"_pf": F.lag("_f").over(w), "_ps": F.lag("_s").over(w)})
-    if blocked:
-        blocks = run.groupBy(*part).agg(F.max("_f").alias("_bf"), F.max("_s").alias("_bs"), F.count(F.lit(1)).alias("_br"))
-        earlier = Window.partitionBy(*gk).orderBy("_blk").rowsBetween(_UNB, -1)
-        blocks = blocks.withColumn("_pfe", F.coalesce(F.max("_bf").over(earlier), low))
-        block_second = F.greatest(F.col("_bs"), F.least(F.col("_bf"), F.col("_pfe")))
-        prefix = blocks.select(
-            *part,
-            F.col("_pfe").alias("_pre_f"),
-            F.coalesce(F.max(block_second).over(earlier), low).alias("_pre_s2"),
-            F.coalesce(F.sum("_br").over(earlier), F.lit(0)).alias("_pre_rows"),
-        )
-        joined = run.join(prefix, on=part)
-    else:
-        joined = run.withColumns({"_pre_f": low, "_pre_s2": low, "_pre_rows": F.lit(0).cast("bigint")})
+    blocks = run.groupBy(*part).agg(F.max("_f").alias("_bf"), F.max("_s").alias("_bs"), F.count(F.lit(1)).alias("_br"))
+    earlier = Window.partitionBy(*gk).orderBy("_blk").rowsBetween(_UNB, -1)
+    blocks = blocks.withColumn("_pfe", F.coalesce(F.max("_bf").over(earlier), low))
+    block_second = F.greatest(F.col("_bs"), F.least(F.col("_bf"), F.col("_pfe")))
+    prefix = blocks.select(
+        *part,
+        F.col("_pfe").alias("_pre_f"),
+        F.coalesce(F.max(block_second).over(earlier), low).alias("_pre_s2"),
+        F.coalesce(F.sum("_br").over(earlier), F.lit(0)).alias("_pre_rows"),
+    )
+    joined = run.join(prefix, on=part)
     a1, a2 = _merge_top2(F.col("_pre_f"), F.col("_pre_s2"), F.col("_f"), F.col("_s"))
     p1, p2 = _merge_top2(F.col("_pre_f"), F.col("_pre_s2"), F.col("_pf"), F.col("_ps"))
     first_row = F.col("_rn") == 1
@@ -276,7 +205,7 @@ def _top2_log(df: DataFrame, key: str, value: str, order: str, block_size: int,
     b2 = F.when(first_row, F.col("_pre_s2")).otherwise(p2)
     step = (F.col("_pre_rows") + F.col("_rn")).cast("bigint")
     staged = joined.select(
-        _key_from(df, key, gk), step.alias("_step"), a1.alias("_a1"), a2.alias("_a2"), b1.alias("_b1"), b2.alias("_b2")
+        _key_from(joined, key, gk), step.alias("_step"), a1.alias("_a1"), a2.alias("_a2"), b1.alias("_b1"), b2.alias("_b2")
     )
     st = F.col("_step")
 

@@ -82,19 +82,39 @@ def _match(got, want, value_at):
     assert not bad, bad[:5]
 
 
-@pytest.mark.parametrize("block,hot", [(3, 0), (50, 0), (1 << 20, 0), (3, 100), (3, 1 << 40)])
-def test_change_logs_equal_brute_force(odd_readings, block, hot):
+def _withdrawals_match(log):
+    """Every withdrawal takes back the value last added for its key, to the last digit."""
+    last = {}
+    for is_add, step, key, value in sorted(log, key=lambda r: (str(r[2]), r[1], r[0])):
+        if not is_add:
+            assert _same_double(last[key], value), (key, step, last[key], value)
+        last[key] = value
+
+
+@pytest.mark.parametrize("block", [3, 50, 1 << 20])
+def test_means_withdraw_exactly_what_was_added(spark, odd_readings, block):
+    _withdrawals_match([tuple(r) for r in changelog.avg_log(odd_readings, block_size=block).collect()])
+    # Readings that equal the mean change nothing but the sum's last digits.
+    values = [0.1, 0.2, 0.15, 0.15, None, 0.15, 0.3, 0.175, 0.175, 0.7, NAN, 1.0, NAN] * 2
+    table = spark.createDataFrame([(k, "a", v) for k, v in enumerate(values)] + [(99, "b", None), (100, "b", 1.0)], "seq long, id string, temperature double")
+    log = [tuple(r) for r in changelog.avg_log(table, block_size=block).collect()]
+    _withdrawals_match(log)
+    assert sorted(r[1] for r in log if r[2] == "a" and r[0]) == [1, 2, 7, 10, 11]
+
+
+@pytest.mark.parametrize("block", [3, 50, 1 << 20])
+def test_change_logs_equal_brute_force(odd_readings, block):
     rows = [(r.seq, r.id, r.temperature) for r in odd_readings.select("seq", "id", "temperature").collect()]
     count, avg, top = _fold_logs(rows)
-    got_count = [tuple(r) for r in changelog.count_log(odd_readings, block_size=block, hot_rows=hot).collect()]
+    got_count = [tuple(r) for r in changelog.count_log(odd_readings, block_size=block).collect()]
     assert sorted(got_count, key=str) == sorted(count, key=str)
-    _match([tuple(r) for r in changelog.avg_log(odd_readings, block_size=block, hot_rows=hot).collect()], avg, 3)
-    got_top = [tuple(r) for r in changelog.top2_log(odd_readings, block_size=block, hot_rows=hot).collect()]
+    _match([tuple(r) for r in changelog.avg_log(odd_readings, block_size=block).collect()], avg, 3)
+    got_top = [tuple(r) for r in changelog.top2_log(odd_readings, block_size=block).collect()]
     _match([(a, s, k, r, v) for a, s, k, v, r in got_top], [(a, s, k, r, v) for a, s, k, v, r in top], 4)
 
 
 def test_retract_logs_net_to_final_results(odd_readings):
-    log = changelog.count_log(odd_readings, block_size=7, hot_rows=0)
+    log = changelog.count_log(odd_readings, block_size=7)
     net = log.groupBy("id").agg(F.sum(F.when(F.col("is_add"), F.col("cnt")).otherwise(-F.col("cnt"))).alias("cnt"))
     final = aggregates.group_count(odd_readings)
     assert sorted(net.collect(), key=str) == sorted(final.collect(), key=str)
