@@ -107,10 +107,12 @@ def find_items(
     compared with A-Z in lower case.  Items without words are held by no document, an
     item under five words only by a document of just these words.  Null texts are empty.
     Repeated documents or items give a pair each.  Items are a stated query set: they
-    are read in blocks of bounded size, each matched with all documents.
+    are read in blocks of bounded size, each matched with all documents.  Where both
+    keys have one name, the item's is prefixed with ``item_``.  Other columns are ignored.
     """
     kinds = docs.schema[key].dataType.simpleString(), items.schema[item_key].dataType.simpleString()
-    schema = f"`{key}` {kinds[0]}, `{item_key}` {kinds[1]}, item_shingles int, shared_shingles int, containment double"
+    item_name = f"item_{item_key}" if item_key.lower() == key.lower() else item_key
+    schema = f"`{key}` {kinds[0]}, `{item_name}` {kinds[1]}, item_shingles int, shared_shingles int, containment double"
     source, found = docs.select(f"`{key}`", f"`{text}`"), docs.sparkSession.createDataFrame([], schema)
 
     def pairs_of(block: list[tuple]):
@@ -121,7 +123,7 @@ def find_items(
                     row, item, total, shared, share = zip(*out)
                     columns = [part.column(key).take(pa.array(row)), pa.array(item)]
                     columns += [pa.array(total, pa.int32()), pa.array(shared, pa.int32()), pa.array(share)]
-                    yield pa.RecordBatch.from_arrays(columns, names=[key, item_key, "item_shingles", "shared_shingles", "containment"])
+                    yield pa.RecordBatch.from_arrays(columns, names=[key, item_name, "item_shingles", "shared_shingles", "containment"])
 
         return match
 

@@ -157,21 +157,23 @@ def pack(parts: DataFrame, capacity: int, length: str = "length") -> DataFrame:
 
     Pieces fill their sequence without gaps from 0.  A null length counts as 0;
     one over ``capacity`` is an error.  Repeated rows are packed as often as they
-    occur; columns named like the added ones are replaced.  The rows are written
+    occur; columns named like the added ones are replaced, any other name may
+    occur.  An empty table gives an empty one.  The rows are written
     once to the checkpoint folder, so their number is known and a lost executor
     repeats no tokenizing.
     """
     spark = parts.sparkSession
     share_checkpoints(spark)
     size = F.coalesce(F.col(f"`{length}`"), F.lit(0)).cast("long")
-    fixed = parts.drop("sequence_id", "offset").checkpoint()
-    numbered = fixed.select("*", F.monotonically_increasing_id().alias("_row"), size.alias("_size"))
+    # The table's own columns stay in one, apart from the helper columns.
+    fixed = parts.drop("sequence_id", "offset").select(F.struct("*").alias("_piece"), size.alias("_size")).checkpoint()
+    numbered = fixed.select("*", F.monotonically_increasing_id().alias("_row"))
     too_long = F.raise_error(F.concat(F.lit("longer than a sequence: "), F.col("_size")))
     numbered = numbered.withColumn("_size", F.when(F.col("_size") > capacity, too_long.cast("long")).otherwise(F.col("_size")))
     groups = max(1, round(numbered.where(F.col("_size") < capacity).count() / GROUP_PIECES))
     # Full pieces are sequences of their own; their numbers are negative.
     full = numbered.where(F.col("_size") == capacity).select(
-        *(f"`{c}`" for c in fixed.columns), (-1 - F.col("_row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+        "_piece.*", (-1 - F.col("_row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
 
     def arrange(group: pd.DataFrame) -> pd.DataFrame:
@@ -190,5 +192,5 @@ def pack(parts: DataFrame, capacity: int, length: str = "length") -> DataFrame:
         .groupBy("_group")
         .applyInPandas(arrange, "_row long, sequence_id long, offset long")
     )
-    joined = rest.join(placed, "_row").select(*(f"`{c}`" for c in fixed.columns), "sequence_id", "offset")
+    joined = rest.join(placed, "_row").select("_piece.*", "sequence_id", "offset")
     return joined.unionByName(full)

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from tempest.llm.text import slices
 
 ALWAYS = ("email", "ip", "card", "phone")
-KINDS = (*ALWAYS, "iban", "ssn", "local_phone")
+KINDS = (*ALWAYS, "iban", "ssn", "local_phone", "card_group")
 CONTEXT_CHARS = 40
-SCORES = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.7, "iban": 0.9, "ssn": 0.3, "local_phone": 0.2}
+SCORES = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.7, "iban": 0.9, "ssn": 0.3, "local_phone": 0.2, "card_group": 0.9}
 CONTEXT_GAIN = 0.4
 CONTEXT = {
     "email": re.compile(r"\b(?:e-?mail|contact|write)\b", re.I),
@@ -31,6 +31,7 @@ CONTEXT = {
     "iban": re.compile(r"\b(?:iban|account|bank)\b", re.I),
     "ssn": re.compile(r"\b(?:ssn|social security)\b", re.I),
     "local_phone": re.compile(r"\b(?:phone|tel|call|mobile|fax)\b", re.I),
+    "card_group": re.compile(r"\b(?:card|visa|mastercard|credit|debit)\b", re.I),
 }
 
 # A local part is a whole run before its "@": looked up from there, so that long runs cost one pass.
@@ -42,6 +43,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")
+# A card number written in groups; other digits, such as an expiry date, may stand beside it.
+_CARD_GROUP = re.compile(r"(?<![0-9])[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])")
 
 SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
@@ -96,6 +99,9 @@ def _likely(text: str) -> Iterator[tuple[str, int, int]]:
             end = text.rfind(" ", m.start(), end)
         if end - m.start() >= 15:
             yield "iban", m.start(), end
+    for m in _CARD_GROUP.finditer(text):
+        if luhn(_digits(m[0])):
+            yield "card_group", *m.span()
     for kind, pattern in (("ssn", _SSN), ("local_phone", _LOCAL_PHONE)):
         for m in pattern.finditer(text):
             yield kind, *m.span()

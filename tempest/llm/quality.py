@@ -97,11 +97,16 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     ``base_failed``: under 50 words, or over half of the words in three-word
     windows that occur again.  ``kept``: not so, and no measure above its limit.
     Empty and null texts fail.  Repeated rows count as often as they occur and
-    get the same verdict.  Columns named like the added ones are replaced.
+    get the same verdict.  Columns named like the added ones are replaced, any
+    other name may occur.  An empty table gives an empty one.
     """
     added = {"word_chars", "n_symbols", "n_capitals", "n_words", "n_dup_lines", "n_repeat_words", *MEASURES, "base_failed", "kept"}
     added |= {f"{m}_limit" for m in MEASURES}
-    measured = with_measures(docs.drop(*added - {text, lang, source}), text)
+    docs = docs.drop(*added - {text, lang, source})
+    # Columns that aren't needed here stay in one, apart from the helper columns.
+    own = lambda column: column if column in (text, lang, source) else f"_rest.`{column}`"
+    rest = F.struct(F.lit(None).cast("string").alias(""), *(f"`{c}`" for c in docs.columns if own(c) != c))
+    measured = with_measures(docs.select(rest.alias("_rest"), *{text: 0, lang: 0, source: 0}), text)
     share_checkpoints(docs.sparkSession)
     found = limits(measured, lang, source).withColumnsRenamed({"lang": "_lang", "source": "_source"}).drop("n_texts").checkpoint()
     if found.count() <= BROADCAST_GROUPS:
@@ -112,7 +117,8 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     usual = F.lit(True)
     for m in MEASURES:
         usual = usual & (F.col(m) <= F.col(f"{m}_limit"))
-    return joined.withColumn("base_failed", failed).withColumn("kept", ~failed & F.coalesce(usual, F.lit(False)))
+    judged = joined.withColumn("base_failed", failed).withColumn("kept", ~failed & F.coalesce(usual, F.lit(False)))
+    return judged.select(*map(own, docs.columns), *(c for c in judged.columns if c in added - {text, lang, source}))
 
 
 def kept_documents(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:

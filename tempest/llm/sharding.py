@@ -23,7 +23,7 @@ def contiguous_shards(rows: DataFrame, shards: int, size: str, order: list[str])
     broken by the other columns; rows that are equal throughout are
     interchangeable.  Null sizes count as 0, nulls in ``order`` come first.  Where
     all sizes are 0, all rows go to shard 0.  Columns named ``shard`` or ``slot`` are
-    replaced.  Pass narrow rows (keys and sizes) and join wide ones to the result:
+    replaced, any other name may occur; an empty table gives an empty one.  Pass narrow rows (keys and sizes) and join wide ones to the result:
     the ordered rows are written once to the session's checkpoint folder, which
     fixes the partitions even if an executor is lost.
     """
@@ -33,11 +33,11 @@ def contiguous_shards(rows: DataFrame, shards: int, size: str, order: list[str])
     keys = [*order, *(c for c, kind in rows.dtypes if c not in order and not kind.startswith(("map", "variant")))]
     spark = rows.sparkSession
     share_checkpoints(spark)
-    ordered = rows.repartitionByRange(*(F.col(f"`{k}`") for k in keys)).sortWithinPartitions(*(f"`{k}`" for k in keys))
-    bytes_of = F.coalesce(F.col(f"`{size}`"), F.lit(0)).cast("long")
-    fixed = ordered.select(
-        *(f"`{c}`" for c in rows.columns), F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at")
-    ).checkpoint()
+    # The table's own columns stay in one, apart from the helper columns.
+    own = lambda column: F.col(f"_own.`{column}`")
+    ordered = rows.select(F.struct("*").alias("_own")).repartitionByRange(*map(own, keys)).sortWithinPartitions(*map(own, keys))
+    bytes_of = F.coalesce(own(size), F.lit(0)).cast("long")
+    fixed = ordered.select("_own", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at")).checkpoint()
 
     totals = fixed.groupBy("_part").agg(F.sum(bytes_of).alias("_bytes"), F.count("*").alias("_rows"), F.min("_at").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -58,5 +58,5 @@ def contiguous_shards(rows: DataFrame, shards: int, size: str, order: list[str])
     )
     firsts = placed.groupBy(F.col("shard").alias("_shard")).agg(F.min("_row").alias("_shard_first"))
     return placed.join(F.broadcast(firsts), F.col("shard") == F.col("_shard")).select(
-        *(f"`{c}`" for c in rows.columns), "shard", (F.col("_row") - F.col("_shard_first")).alias("slot")
+        "_own.*", "shard", (F.col("_row") - F.col("_shard_first")).alias("slot")
     )

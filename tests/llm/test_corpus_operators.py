@@ -323,3 +323,42 @@ def test_token_files_round_trip(docs):
     assert [r.start for r in got] == [0, *np.cumsum([r.n_tokens for r in got])[:-1].tolist()]
     keys = [-1 if r.doc_id is None else r.doc_id for r in got]
     assert keys == sorted(keys)
+
+
+def test_card_numbers_beside_other_digits_are_found():
+    text = "paid with 4111 1111 1111 1111 12/27 and not 4111 1111 1111 1112 12/27"
+    assert [(s["kind"], s["start"], s["end"]) for s in pii.find_spans(text)] == [("card_group", 10, 29)]
+
+
+def test_helper_columns_leave_a_table_alone(spark, docs):
+    helpers = ["_part", "_at", "_row", "_size", "_own", "_piece", "_words", "_lang", "_rest", "_bytes", "_shard_first"]
+    table = docs.select("*", *(F.lit(k).alias(c) for k, c in enumerate(helpers)), F.length("text").cast("long").alias("length"))
+    for result in (
+        sharding.contiguous_shards(table, 3, "length", ["doc_id"]),
+        packing.pack(table, 6000),
+        quality.judge(table),
+        quality.kept_documents(table),
+        near_duplicates.without_near_duplicates(table),
+    ):
+        assert result.columns[: len(table.columns)] == table.columns
+        assert {tuple(r[c] for c in helpers) for r in result.collect()} <= {tuple(range(len(helpers)))}
+    found = decontamination.find_items(table, table.limit(8), key="doc_id", item_key="doc_id")
+    assert found.columns[:2] == ["doc_id", "item_doc_id"] and found.count() > 0
+
+
+def test_pipeline_runs_from_documents_to_sequences(spark, scratch_dir):
+    from corpus_pipeline import STAGES, run
+
+    rng = random.Random(12)
+    texts = [prose(rng, 90) for _ in range(40)]
+    leak = prose(rng, 30)
+    rows = [(k, t, "en", "web", len(t or "")) for k, t in enumerate([*texts, texts[3] + " more", texts[5], texts[6] + " " + leak, texts[7] + " mail me@example.org", None, "short"])]
+    folder = f"{scratch_dir}/pipeline-{rng.random()}"
+    spark.createDataFrame(rows, DOCS + ", n_chars int").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    placed = run(spark, folder).collect()
+    kept = {r.doc_id for r in placed}
+    assert len(STAGES) == 5 and {44, 45, 42}.isdisjoint(kept)
+    # One of each pair of copies stays.
+    assert len(kept & {3, 40}) == len(kept & {5, 41}) == 1 and len(kept) >= 38
+    assert run(spark, folder).select("doc_id").distinct().count() == len(kept)
