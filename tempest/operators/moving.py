@@ -1,108 +1,111 @@
 """Moving ``ROWS`` frames per key without gathering a key into one task.
 
-A frame of the current row and the ``preceding`` rows before it, per key in
-``(ts, tie)`` order, is what ``rowsBetween(-preceding, 0)`` computes.  A
-plain window partitioned by key sends all rows of a key to one task, so a
-key holding a third of the data would stall the job.
-
-Instead rows are cut into chunks that are contiguous in that order: one
-chunk per key, second of event time and block of ``block_size`` tie values,
-so no chunk holds more than ``block_size`` rows.  Windows inside a chunk
-give each row its in-chunk predecessors.  A small table with the last
-``preceding`` rows of each chunk, ordered per key, supplies the rows a
-chunk's first rows need from earlier chunks.  That table has one row per
-chunk, bounded by the seconds of event time and the number of blocks.
+A window partitioned by key sends all rows of a key to one task, so a key
+holding a third of the data would stall the job.  Here all keys take one way:
+
+1. Rows are counted per key and hour.  Running sums of these counts cut each
+   key into chunks of about ``chunk_rows`` rows that follow one another in
+   ``(ts, tie)`` order.  An hour that alone holds more is cut by second and by
+   blocks of the tie column.  Most keys are one chunk.
+2. The last rows of each chunk are carried over its border: copies of them go
+   in front of the next chunk's rows.
+3. One window over chunks then sees every row's frame, and the copies go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tempest.operators.keys import with_group_keys
 
-DEFAULT_BLOCK = 1 << 20
-
-
-def _last(arr: Column, n: int) -> Column:
-    return F.slice(arr, F.greatest(F.size(arr) - n + 1, F.lit(1)), n)
+DEFAULT_CHUNK = 1 << 22
+#: The table of cuts is broadcast up to so many rows; a larger one is joined as Spark sees fit.
+BROADCAST_CUTS = 1 << 16
+_LOWEST = -(1 << 63)
+_CELL = ["_run", "_second", "_block"]
 
 
-def with_frame(
-    df: DataFrame,
-    keys: list[str],
-    ts: str,
-    tie: str,
-    carry: list[str],
-    preceding: int = 2,
-    block_size: int = DEFAULT_BLOCK,
-    frame_col: str = "frame",
-) -> DataFrame:
-    """Add ``frame``: an array of ``struct(carry...)``, oldest row first.
+def _cuts(keyed: DataFrame, group: list[str], chunk_rows: int) -> DataFrame:
+    """Per hour of each key with several chunks: the number of its ``_run``, and whether it is ``_dense``.
 
-    The array holds the up to ``preceding`` rows of the same key just before
-    each row in ``(ts, tie)`` order, then the row itself.
+    Hours of one run form a chunk; a dense hour, always the last of its run, is cut further.
     """
-    keyed, gk = with_group_keys(df, keys)
-    ts_second = F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / 1_000_000) if dict(df.dtypes)[ts].startswith("timestamp") else F.col(ts)
-    # Non-null chunk keys let both consumers of the chunked rows share one exchange.
-    zero = F.lit(0).cast("bigint")
-    chunked = keyed.withColumns(
-        {"_cs": F.coalesce(ts_second.cast("bigint"), zero), "_cb": F.coalesce(F.floor(F.col(tie) / block_size), zero)}
+    hours = keyed.groupBy(*group, "_hour").agg(F.count("*").alias("_n"))
+    key = Window.partitionBy(*group)
+    earlier = F.sum("_n").over(key.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1))
+    cuts = hours.select(
+        *group,
+        "_hour",
+        F.floor(F.coalesce(earlier, F.lit(0)) / chunk_rows).alias("_run"),
+        (F.col("_n") > chunk_rows).alias("_dense"),
+        F.sum("_n").over(key).alias("_total"),
     )
-    part = gk + ["_cs", "_cb"]
-    # Every input column rides in the row struct, so both consumers of the
-    # chunked rows read the same columns and Spark plans one shuffle for them.
-    fields = list(dict.fromkeys([*df.columns, *carry]))
-    row = F.struct(*[F.col(c) for c in fields])
-    staged = chunked.select(*part, F.col(ts).alias("_ts"), F.col(tie).alias("_tie"), row.alias("_row"))
-    w = Window.partitionBy(*part).orderBy(F.col("_ts"), F.col("_tie"))
-    lags = [F.lag("_row", i).over(w) for i in range(preceding, 0, -1)]
-    inner = staged.select(
-        "*",
-        F.filter(F.array(*lags), lambda r: r.isNotNull()).alias("_inner"),
-        F.lead(F.lit(1)).over(w).isNull().alias("_last_in_chunk"),
-    )
-    # _inner plus the row itself, cut to the last rows, is what a chunk hands on.
-    tails = inner.where("_last_in_chunk").select(
-        *part, _last(F.concat(F.col("_inner"), F.array(F.col("_row"))), preceding).alias("_tail")
-    )
-    per_key = Window.partitionBy(*gk).orderBy("_cs", "_cb")
-    earlier = [F.coalesce(F.lag("_tail", i).over(per_key), F.array().cast(tails.schema["_tail"].dataType)) for i in range(preceding, 0, -1)]
-    before = tails.select(*part, _last(F.concat(*earlier), preceding).alias("_before"))
-    joined = inner.join(before, on=part, how="inner")
-    frame = F.concat(_last(F.concat(F.col("_before"), F.col("_inner")), preceding), F.array(F.col("_row")))
-    return joined.select(*[F.col("_row")[c].alias(c) for c in df.columns], frame.alias(frame_col))
+    cuts = cuts.where(F.col("_total") > chunk_rows).drop("_total")
+    held = cuts.limit(BROADCAST_CUTS + 1).collect()
+    if len(held) > BROADCAST_CUTS:
+        return cuts
+    return F.broadcast(keyed.sparkSession.createDataFrame(held, cuts.schema))
 
 
-def frame_count(frame: Column, field: str, size: int | None = None) -> Column:
-    """Rows of the frame whose ``field`` is not null.
+def in_chunks(df: DataFrame, keys: list[str], ts: str, tie: str, chunk_rows: int = DEFAULT_CHUNK) -> tuple[DataFrame, list[str]]:
+    """Add the columns that tell a row's chunk; return the frame and the stand-ins for ``keys`` among them.
 
-    With ``size`` (the largest frame) the count is unrolled into plain
-    expressions that whole-stage code generation compiles.
+    ``ts`` is a timestamp or a number of seconds and never null; ``tie`` is an integer.
     """
-    if size is None:
-        return F.size(F.filter(frame, lambda r: r[field].isNotNull())).cast("bigint")
-    total = F.lit(0).cast("bigint")
-    for i in range(size):
-        total = total + F.when(F.get(frame, i)[field].isNotNull(), F.lit(1)).otherwise(F.lit(0))
-    return total
-
+    keyed, group = with_group_keys(df, keys)
+    second = F.col(ts)
+    if dict(df.dtypes)[ts].startswith("timestamp"):
+        second = F.floor(F.unix_micros(second.cast("timestamp")) / 1_000_000)
+    keyed = keyed.withColumn("_hour", F.floor(second / 3600))
+    placed = keyed.join(_cuts(keyed, group, chunk_rows), [*group, "_hour"], "left")
+    return placed.withColumns(
+        {
+            "_run": F.coalesce("_run", F.lit(0)),
+            "_second": F.when(F.col("_dense"), second).otherwise(F.lit(_LOWEST)),
+            "_block": F.coalesce(F.when(F.col("_dense"), F.floor(F.col(tie) / chunk_rows)), F.lit(_LOWEST)),
+        }
+    ).drop("_hour"), group
+
+
+def carried_rows(placed: DataFrame, group: list[str], columns: list[str], ts: str, tie: str, preceding: int) -> DataFrame:
+    """Copies of the ``preceding`` rows before each chunk of a key but its first, placed in that chunk."""
+    from_end = Window.partitionBy(*group, *_CELL).orderBy(F.desc(ts), F.desc(tie))
+    # Only keys with several chunks have cuts.  Each task keeps its last rows before they are shuffled.
+    last = placed.where(F.col("_dense").isNotNull()).withColumn("_from_end", F.row_number().over(from_end))
+    last = last.where(F.col("_from_end") <= preceding)
+    in_order = Window.partitionBy(*group).orderBy(*_CELL, F.desc("_from_end"))
+    borders = last.select(
+        *group,
+        "_from_end",
+        F.lead(F.struct(*_CELL)).over(in_order).alias("_next"),
+        F.collect_list(F.struct(*columns)).over(in_order.rowsBetween(1 - preceding, 0)).alias("_rows"),
+    )
+    return borders.where((F.col("_from_end") == 1) & F.col("_next").isNotNull()).select(*group, "_next.*", F.inline("_rows"))
 
-def frame_mean(frame: Column, field: str, size: int | None = None) -> Column:
-    """Mean of the frame's non-null ``field`` values, summed oldest first; null if none."""
-    if size is None:
-        values = F.transform(F.filter(frame, lambda r: r[field].isNotNull()), lambda r: r[field].cast("double"))
-        total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-        return F.when(F.size(values) > 0, total / F.size(values))
-    running = F.lit(None).cast("double")
-    for i in range(size):
-        v = F.get(frame, i)[field].cast("double")
-        running = F.when(v.isNull(), running).when(running.isNull(), v).otherwise(running + v)
-    return running / frame_count(frame, field, size)
 
+def over_preceding(
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    tie: str,
+    preceding: int,
+    columns: Callable[[WindowSpec], dict[str, Column]],
+    chunk_rows: int = DEFAULT_CHUNK,
+) -> DataFrame:
+    """Add window columns that look at a row and at most ``preceding`` (1 or more) rows before it.
 
-DEFAULT_HOT_ROWS = 1 << 22
+    ``columns`` gets a window per key in ``(ts, tie)`` order and returns the new
+    columns by name.  Null keys form a group of their own.
+    """
+    placed, group = in_chunks(df, keys, ts, tie, chunk_rows)
+    carried = carried_rows(placed, group, df.columns, ts, tie, preceding)
+    both = placed.drop("_dense").withColumn("_carried", F.lit(False)).unionByName(carried.withColumn("_carried", F.lit(True)))
+    found = columns(Window.partitionBy(*group, *_CELL).orderBy(ts, tie))
+    framed = both.select(*df.columns, "_carried", *(c.alias(name) for name, c in found.items()))
+    return framed.where(~F.col("_carried")).drop("_carried")
 
 
 def moving_count_avg(
@@ -112,35 +115,18 @@ def moving_count_avg(
     tie: str = "seq",
     value: str = "temperature",
     preceding: int = 2,
-    block_size: int = DEFAULT_BLOCK,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK,
 ) -> DataFrame:
-    """Per row: ``cnt`` of non-null keys and mean ``value`` over its frame.
+    """Per row: ``cnt`` of non-null keys and mean ``value`` over it and the ``preceding`` rows before it.
 
-    Keys with more than ``hot_rows`` rows take the chunked frame of
-    :func:`with_frame`; the others, each bounded by ``hot_rows``, take a
-    plain ``ROWS`` window per key.  The table of hot keys comes from a
-    partial count and holds at most (rows / ``hot_rows``) keys, so it is
-    broadcast to split the input.
+    Rows without a time are left out.
     """
-    timed = df.where(F.col(ts).isNotNull())
-    keyed, gk = with_group_keys(timed, [key])
-    counts = keyed.groupBy(*gk).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = F.broadcast(counts.where(F.col("_rows") > hot_rows).select(*gk))
-    hot_rows_df = keyed.join(hot, on=gk, how="left_semi").drop(*gk)
-    cold_rows_df = keyed.join(hot, on=gk, how="left_anti").drop(*gk)
-
-    framed = with_frame(hot_rows_df, [key], ts, tie, [key, value], preceding, block_size)
-    chunked = framed.select(
-        *df.columns,
-        frame_count(F.col("frame"), key, preceding + 1).alias("cnt"),
-        frame_mean(F.col("frame"), value, preceding + 1).alias("avg_temperature"),
-    )
-    w = Window.partitionBy(key).orderBy(F.col(ts), F.col(tie)).rowsBetween(-preceding, 0)
-    plain = cold_rows_df.select(
-        *df.columns, F.count(key).over(w).alias("cnt"), F.avg(value).over(w).alias("avg_temperature")
-    )
-    return plain.unionByName(chunked)
+
+    def columns(window: WindowSpec) -> dict[str, Column]:
+        frame = window.rowsBetween(-preceding, 0)
+        return {"cnt": F.count(key).over(frame), "avg_temperature": F.avg(value).over(frame)}
+
+    return over_preceding(df.where(F.col(ts).isNotNull()), [key], ts, tie, preceding, columns, chunk_rows)
 
 
 def moving_count_avg_sql(view: str, preceding: int = 2) -> str:

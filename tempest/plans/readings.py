@@ -494,13 +494,11 @@ def sensor_gaps_report(spark: SparkSession, data_dir: str, gap_seconds: int = GA
     """Readings that follow their id's previous reading (event-time order) by more than ``gap_seconds``.
 
     Silent stretches point at a sensor or gateway that stopped sending.  The
-    previous reading comes from the chunked frame of :mod:`tempest.operators.moving`,
+    previous reading comes from the chunks of :mod:`tempest.operators.moving`,
     so a busy sensor is not gathered into one task.
     """
     r = readings(spark, data_dir).where(F.col("timestamp").isNotNull()).select("seq", "id", "timestamp")
-    framed = moving.with_frame(r, ["id"], "timestamp", "seq", ["timestamp"], preceding=1)
-    prev = F.when(F.size("frame") == 2, F.col("frame")[0]["timestamp"])
-    gaps = framed.select("seq", "id", "timestamp", prev.alias("prev"))
+    gaps = moving.over_preceding(r, ["id"], "timestamp", "seq", 1, lambda w: {"prev": F.lag("timestamp").over(w)})
     return gaps.where(F.col("timestamp") - F.col("prev") > gap_seconds).select(
         "seq",
         "id",

@@ -136,10 +136,11 @@ def test_top_n_edge_cases(spark):
     assert unpadded == {("a", 1), ("a", 2), ("a", 3), ("b", 1), ("c", 1), ("g", 1), (None, 1)}
 
 
-@pytest.mark.parametrize("block,hot", [(2, 0), (1 << 20, 0), (2, 100), (2, 1 << 22)])
-def test_moving_frame_equals_sql_window(spark, odd_readings, block, hot):
+@pytest.mark.parametrize("chunk_rows,held", [(1, 1 << 16), (3, 1 << 16), (3, 1), (100, 1 << 16), (1 << 22, 1 << 16)])
+def test_moving_frame_equals_sql_window(spark, odd_readings, monkeypatch, chunk_rows, held):
+    monkeypatch.setattr(moving, "BROADCAST_CUTS", held)
     timed = odd_readings.where("timestamp IS NOT NULL").withColumn("ts", F.timestamp_seconds("timestamp"))
-    got = moving.moving_count_avg(timed, block_size=block, hot_rows=hot).select("seq", "cnt", "avg_temperature").collect()
+    got = moving.moving_count_avg(timed, chunk_rows=chunk_rows).select("seq", "cnt", "avg_temperature").collect()
     timed.createOrReplaceTempView("timed")
     want = spark.sql(
         "SELECT seq, count(id) OVER w AS cnt, avg(temperature) OVER w AS avg_temperature FROM timed "
@@ -155,7 +156,7 @@ def test_moving_frame_breaks_ties_by_seq(spark):
     rows = [(1, "a", 101, 1.0), (2, "a", 100, 2.0), (3, "a", 102, 3.0), (4, "a", 100, 4.0)]
     df = spark.createDataFrame(rows, "seq long, id string, timestamp long, temperature double")
     timed = df.withColumn("ts", F.timestamp_seconds("timestamp"))
-    got = {r.seq: (r.cnt, r.avg_temperature) for r in moving.moving_count_avg(timed, block_size=1, hot_rows=0).collect()}
+    got = {r.seq: (r.cnt, r.avg_temperature) for r in moving.moving_count_avg(timed, chunk_rows=1).collect()}
     # event-time order: seq 2 (100), 4 (100), 1 (101), 3 (102)
     assert got == {2: (1, 2.0), 4: (2, 3.0), 1: (3, 7.0 / 3), 3: (3, 8.0 / 3)}
 
@@ -172,11 +173,37 @@ def test_late_readings_equal_brute_force(odd_readings, block):
     assert got == want
 
 
-@pytest.mark.parametrize("block", [1, 3])
-def test_one_row_frame_equals_lag(spark, odd_readings, block):
+@pytest.mark.parametrize("preceding", [1, 2, 5])
+def test_busy_keys_are_cut_into_even_chunks(spark, preceding):
+    # Made-up readings: one key with a reading a second for four hours, then 3,000 in one second, and many small keys.
+    busy = spark.range(14_400).selectExpr("id AS seq", "'busy' AS id", "id AS ts")
+    burst = spark.range(14_400, 17_400).selectExpr("id AS seq", "'busy' AS id", "14400L AS ts")
+    small = spark.range(17_400, 18_400).selectExpr("id AS seq", "concat('s', id % 100) AS id", "id AS ts")
+    table = busy.union(burst).union(small)
+    placed, group = moving.in_chunks(table, ["id"], "ts", "seq", chunk_rows=1000)
+    sizes = {tuple(r)[:-1]: r["count"] for r in placed.groupBy("id", "_run", "_second", "_block").count().collect()}
+    assert max(n for cell, n in sizes.items() if cell[0] == "busy") <= 2000
+    assert sum(cell[0] != "busy" for cell in sizes) == 100
+
+    # An hour of 3,600 rows is cut by second here; with room for an hour there are few chunks.
+    placed, group = moving.in_chunks(table, ["id"], "ts", "seq", chunk_rows=4000)
+    carried = moving.carried_rows(placed, group, table.columns, "ts", "seq", preceding)
+    chunks = placed.where("id = 'busy'").select("_run", "_second", "_block").distinct().count()
+    assert 3 <= chunks <= 6 and carried.count() == (chunks - 1) * preceding
+
+    for chunk_rows in (1000, 4000):
+        found = moving.over_preceding(
+            table, ["id"], "ts", "seq", preceding, lambda w: {"before": F.lag("seq", preceding).over(w)}, chunk_rows
+        )
+        wrong = found.where("id = 'busy'").where(~F.col("before").eqNullSafe(F.when(F.col("seq") >= preceding, F.col("seq") - preceding)))
+        assert found.count() == 18_400 and wrong.count() == 0
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 3])
+def test_previous_row_equals_lag(spark, odd_readings, chunk_rows):
     timed = odd_readings.where("timestamp IS NOT NULL").select("seq", "id", "timestamp")
-    framed = moving.with_frame(timed, ["id"], "timestamp", "seq", ["timestamp"], preceding=1, block_size=block)
-    got = {r.seq: (r.frame[0]["timestamp"] if len(r.frame) == 2 else None) for r in framed.collect()}
+    found = moving.over_preceding(timed, ["id"], "timestamp", "seq", 1, lambda w: {"prev": F.lag("timestamp").over(w)}, chunk_rows)
+    got = {r.seq: r.prev for r in found.collect()}
     timed.createOrReplaceTempView("timed_lag")
     want = {
         r.seq: r.prev
