@@ -1,6 +1,6 @@
 """Toxicity by a factorization machine over hashed terms.
 
-A text is the set of its words, hashed into ``TERMS`` buckets.  Besides a weight
+A text is the set of its words and word beginnings, hashed into ``TERMS`` buckets.  Besides a weight
 for each term the machine learns a short vector for each; the product of two
 vectors is the weight of the pair.  So an insult can count more next to the
 mention of a group than on its own, which added weights cannot express.
@@ -20,17 +20,24 @@ from tempest.llm.text import slices, text_bytes, word_hashes
 
 TERMS = 1 << 18
 FACTORS = 4
+#: Bytes of the word beginnings that are terms too: inflected and compound words share them.
+BEGINNINGS = (4, 7)
 #: Labelled texts that the machine is fitted on at most, chosen evenly by the hash of their key.
 FIT_ROWS = 20_000
 #: A term is learned first if the share of label 1 among its texts is this many standard errors off the usual share.
-LEAST_DEVIATION = 4.0
+LEAST_DEVIATION = 2.0
 #: Any other term is learned if it occurs in so many texts: one that tells nothing alone may still tell in a pair.
 LEAST_TEXTS = 20
+RATE = 0.1
+FACTOR_RATE = 0.01
 EPOCHS = 20
 BATCH = 256
 #: Steps that a fit takes at least; few texts are read more often.
 LEAST_STEPS = 1000
 
+#: Bytes as they are, but for ASCII characters other than letters, which become spaces.
+_LETTERS = np.array([b if b > 127 or chr(b).isalpha() else 0x20 for b in range(256)], np.uint8)
+
 
 @dataclass
 class Machine:
@@ -56,11 +63,28 @@ def _by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return running[offsets[1:]] - running[offsets[:-1]]
 
 
+def _beginnings(letters: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
+    """The texts with all but the first ``size`` bytes of each word made spaces."""
+    place = np.arange(len(letters), dtype=np.int64)
+    before = np.where(letters == 0x20, place, -1)
+    starts = offsets[:-1][offsets[:-1] < len(letters)]
+    before[starts] = np.maximum(before[starts], starts - 1)
+    return np.where(place - np.maximum.accumulate(before) > size, np.uint8(0x20), letters)
+
+
 def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct terms of each text after one another, and where each text's terms begin."""
-    words, offsets = word_hashes(*text_bytes(texts))
-    buckets = (words >> np.uint64(40)).astype(np.int64) % TERMS
-    own = np.unique(np.repeat(np.arange(len(texts)), np.diff(offsets)) * TERMS + buckets)
+    """The distinct terms of each text after one another, and where each text's terms begin.
+
+    Terms are words and their ``BEGINNINGS``.  ASCII marks and digits end a word, so
+    that those around it don't hide it.
+    """
+    data, offsets = text_bytes(texts)
+    letters, offsets = _LETTERS[data[offsets[0] : offsets[-1]]], offsets - offsets[0]
+    own = []
+    for part in (letters, *(_beginnings(letters, offsets, size) for size in BEGINNINGS)):
+        words, bounds = word_hashes(part, offsets)
+        own.append(np.repeat(np.arange(len(texts)), np.diff(bounds)) * TERMS + (words >> np.uint64(40)).astype(np.int64) % TERMS)
+    own = np.unique(np.concatenate(own))
     return (own % TERMS).astype(np.int32), np.searchsorted(own // TERMS, np.arange(len(texts) + 1))
 
 
@@ -73,24 +97,45 @@ def _telling(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
 
 def fit_machine(terms: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Machine:
-    """Fit by Adagrad on the logistic loss, both labels with equal weight in total.
+    """Fit by Adagrad on the logistic loss.
 
-    Terms that tell alone are learned first; then all frequent terms learn what is
-    left, so that chance in the many others doesn't drown the telling ones.
+    Terms that tell alone are learned first.  Then all frequent terms learn what is
+    left, if that helps with texts not fitted on: a trial on four fifths of the texts
+    shows it on the others.  With few texts, chance in the many neutral terms would
+    only drown the telling ones.
     Without texts of both labels the score is the share of label 1, or 0 without any.
     """
-    machine = Machine(0.0, np.zeros(TERMS), np.zeros((TERMS, FACTORS)))
     positive = float(labels.sum())
     if not 0 < positive < len(labels):
-        machine.bias = 30.0 if positive else -30.0
-        return machine
+        return Machine(30.0 if positive else -30.0, np.zeros(TERMS), np.zeros((TERMS, FACTORS)))
     rng = np.random.default_rng(seed)
+    aside = rng.permutation(len(terms)) % 5 == 0
+    fitted, others = ([terms[i] for i in np.flatnonzero(rows)] for rows in (~aside, aside))
+    before, after = (_loss(machine, others, labels[aside]) for machine in _stages(fitted, labels[~aside], rng))
+    stages = _stages(terms, labels, rng)
+    machine = next(stages)
+    return next(stages) if after < before else machine
+
+
+def _loss(machine: Machine, terms: list[np.ndarray], labels: np.ndarray) -> float:
+    """The logistic loss over the texts."""
+    chance = machine.score(np.concatenate([np.zeros(0, np.int32), *terms]), np.cumsum([0, *map(len, terms)]))
+    return float(-np.log(np.where(labels == 1, chance, 1 - chance)).sum())
+
+
+def _stages(terms: list[np.ndarray], labels: np.ndarray, rng: np.random.Generator) -> Iterator[Machine]:
+    """The machine with telling terms, then the same machine with all frequent terms."""
     # The prior odds stay in the bias, so that 0.5 remains the point of even odds.
-    machine.bias = float(np.log(positive / (len(labels) - positive)))
+    share = np.clip(labels.mean(), 1e-6, 1 - 1e-6) if len(labels) else 0.5
+    machine = Machine(float(np.log(share / (1 - share))), np.zeros(TERMS), np.zeros((TERMS, FACTORS)))
+    if not terms:
+        yield from (machine, machine)
+        return
     telling = _telling(terms, labels)
     _descend(machine, terms, labels, telling, rng)
+    yield machine
     _descend(machine, terms, labels, telling | (np.bincount(np.concatenate(terms), minlength=TERMS) >= LEAST_TEXTS), rng)
-    return machine
+    yield machine
 
 
 def _descend(machine: Machine, terms: list[np.ndarray], labels: np.ndarray, used: np.ndarray, rng: np.random.Generator) -> None:
@@ -118,8 +163,8 @@ def _descend(machine: Machine, terms: list[np.ndarray], labels: np.ndarray, used
             seen_linear[met] += linear**2
             seen_factors[met] += factors**2
             seen_bias += error.sum() ** 2
-            machine.linear[met] -= 0.1 * linear / np.sqrt(seen_linear[met])
-            machine.factors[met] -= 0.01 * factors / np.sqrt(seen_factors[met])
+            machine.linear[met] -= RATE * linear / np.sqrt(seen_linear[met])
+            machine.factors[met] -= FACTOR_RATE * factors / np.sqrt(seen_factors[met])
             machine.bias -= 0.05 * error.sum() / np.sqrt(seen_bias)
 
 

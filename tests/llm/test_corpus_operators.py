@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -122,6 +123,15 @@ def test_pairs_of_terms_that_are_neutral_alone():
     assert (found == (np.array(labels[2000:]) == 1)).mean() > 0.97
 
 
+def test_terms_see_through_marks_and_endings():
+    terms, bounds = toxicity.text_terms(pa.array(["Worthless***", "worthless", None, "worth", "worthlessness é", "ab", "abc"]))
+    own = [set(terms[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])]
+    assert own[0] == own[1] and len(own[1]) == 3 and not own[2]
+    # Four bytes in common with the shorter word, four and seven with the longer one.
+    assert len(own[1] & own[3]) == 1 and len(own[1] & own[4]) == 2
+    assert len(own[5]) == len(own[6]) == 1 and not own[5] & own[6]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     rows = [(k, prose(rng, 40) + (" dimwit" if k % 5 == 0 else ""), int(k % 5 == 0)) for k in range(1500)]
