@@ -2,6 +2,7 @@
 
 import pytest
 
+from tempest.sources.text import number_lines_stream
 from tempest.streaming import jobs
 
 
@@ -20,3 +21,11 @@ def test_window_counts_take_many_small_files_at_once(spark, folder, tmp_path, sl
     query = jobs.write_files(jobs.lines_window_counts(spark, folder, slide, sql), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     query.awaitTermination()
     assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [30]
+
+
+def test_numbered_lines_of_many_small_files_are_one_file_in_order(spark, folder, tmp_path):
+    table = tmp_path / "numbered"
+    number_lines_stream(spark, folder, str(table), f"{tmp_path}/checkpoint").awaitTermination()
+    assert len(list(table.glob("batch_id=*/part-*.parquet"))) == 1
+    rows = spark.read.schema(jobs.NUMBERED_LINES_DDL).parquet(str(table)).orderBy("line_id").collect()
+    assert [(r.line_id, r.file_name, r.line_no) for r in rows] == [(5 * i + j + 1, f"f{i}.txt", j + 1) for i in range(6) for j in range(5)]
