@@ -20,6 +20,7 @@ from tempest.schemas import READING_SCHEMA
 from tempest.sources import csv as csvsrc
 from tempest.sources import readings as parse
 from tempest.sources.sinks import csv_sink, insert_into
+from tempest.sources.stored import replace_partitions
 from tempest.sources.text import read_lines, read_numbered_lines
 from tempest.sources.topic import encode_messages
 from tempest.plans.tables import clean_lines, reading_lines
@@ -71,7 +72,7 @@ def ingest_lines(lines: DataFrame, readings_path: str, quarantine_path: str) ->
 
     def replace(rows: DataFrame, path: str) -> DataFrame:
         marked = rows.unionByName(files, allowMissingColumns=True)
-        marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path)
+        replace_partitions(marked, path, "file_name")
         # A declared schema, as file names made of digits would be read as numbers.
         return lines.sparkSession.read.schema(marked.schema).parquet(path).where(F.col("line_id").isNotNull())
 

@@ -14,3 +14,13 @@ def stored_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], ddl)
+
+
+def replace_partitions(rows: DataFrame, path: str, by: str) -> None:
+    """Write ``rows`` to the Parquet table at ``path``, replacing only the partitions of ``by`` that they touch.
+
+    Rows of a partition are brought together first, so that it becomes one file, or a few where
+    it is large, and not one for each task that holds some of its rows.
+    """
+    together = rows.hint("rebalance", by)
+    together.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)

@@ -7,11 +7,13 @@ import math
 import os
 import tempfile
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tempest.plans import summaries
+from tempest.plans.lines import ingest_lines
 from tempest.schemas import SEQ_READING_SCHEMA, TOPIC_RECORD_SCHEMA
 from tempest.sources.topic import bad_messages, decode_readings
 from tempest.streaming import jobs, tables
@@ -129,3 +131,19 @@ def test_summary_follows_files_sent_again(spark, folder):
 def test_weighted_means_equal_sql(spark, sf001, odd):
     for data_dir in (sf001, odd):
         assert_same(summaries.hourly_time_weighted_avg(spark, data_dir), summaries.HOURLY_TIME_WEIGHTED_AVG_SQL, data_dir)
+
+
+def _files_by_partition(path):
+    return {p.name: len(list(p.glob("part-*.parquet"))) for p in Path(path).glob("*=*")}
+
+
+def _lines_of_two_files(spark):
+    rows = [(i, f"f{i % 2}.txt", f"sensor_{i % 7},{i * 600},{i}.5") for i in range(400)]
+    return spark.createDataFrame(rows, "line_id LONG, file_name STRING, value STRING").repartition(8)
+
+
+def test_loaded_lines_of_a_file_are_stored_together(spark, folder):
+    loaded, _ = ingest_lines(_lines_of_two_files(spark), f"{folder}/readings", f"{folder}/quarantine")
+    assert loaded.count() == 400
+    for table in ("readings", "quarantine"):
+        assert _files_by_partition(f"{folder}/{table}") == {"file_name=f0.txt": 1, "file_name=f1.txt": 1}
