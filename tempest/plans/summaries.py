@@ -12,7 +12,7 @@ from tempest.plans.lines import ingest_lines
 from tempest.plans.tables import reading_lines, readings, resent_lines, sensor_topic
 from tempest.session import work_dir
 from tempest.sources.readings import well_formed_lines
-from tempest.sources.stored import stored_table
+from tempest.sources.stored import replace_partitions, stored_table
 from tempest.sources.topic import decode_all
 
 
@@ -79,20 +79,21 @@ def refresh_hourly_summary(lines: DataFrame, root: str) -> DataFrame:
     stored = stored_table(spark, f"{root}/files", f"{_PARTS}, file_name STRING")
     old = stored.join(files, "file_name", "left_semi").select("hour")
     touched = old.union(parts.select("hour")).where("hour is not null").distinct()
-    touched.select(F.lit(load).alias("load"), "hour").write.mode("append").parquet(f"{root}/started")
+    parts.persist()  # both writes need them; lines are parsed once
+    try:
+        touched.select(F.lit(load).alias("load"), "hour").write.mode("append").parquet(f"{root}/started")
+        # A row without a count marks a file or hour as written, also where nothing is left of it.
+        replace_partitions(parts.unionByName(files, allowMissingColumns=True), f"{root}/files", "file_name")
+    finally:
+        parts.unpersist()
     done = stored_table(spark, f"{root}/finished", "load STRING")
     open_hours = spark.read.parquet(f"{root}/started").join(done, "load", "left_anti").select("hour").distinct()
 
-    def replace(rows: DataFrame, path: str, by: str) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
-
-    # A row without a count marks a file or hour as written, also where nothing is left of it.
-    replace(parts.unionByName(files, allowMissingColumns=True), f"{root}/files", "file_name")
     kept = spark.read.schema(f"{_PARTS}, file_name STRING").parquet(f"{root}/files").where("cnt is not null")
     summary = kept.join(open_hours, "hour", "left_semi").groupBy("id", "hour").agg(
         F.sum("cnt").alias("cnt"), F.sum("total").alias("total"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
     )
-    replace(summary.unionByName(open_hours, allowMissingColumns=True), f"{root}/hours", "hour")
+    replace_partitions(summary.unionByName(open_hours, allowMissingColumns=True), f"{root}/hours", "hour")
     spark.read.parquet(f"{root}/started").select("load").distinct().write.mode("append").parquet(f"{root}/finished")
     return hourly_summary(spark, root)
 

@@ -147,3 +147,9 @@ def test_loaded_lines_of_a_file_are_stored_together(spark, folder):
     assert loaded.count() == 400
     for table in ("readings", "quarantine"):
         assert _files_by_partition(f"{folder}/{table}") == {"file_name=f0.txt": 1, "file_name=f1.txt": 1}
+
+
+def test_summaries_of_a_file_and_of_an_hour_are_stored_together(spark, folder):
+    summaries.refresh_hourly_summary(_lines_of_two_files(spark), folder)
+    for table in ("files", "hours"):
+        assert set(_files_by_partition(f"{folder}/{table}").values()) == {1}
