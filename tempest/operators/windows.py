@@ -3,8 +3,8 @@
 Windows are ``[start, start + size)`` aligned to the epoch; a hopping window
 starts every ``slide``.  Spark's ``window(ts, size, slide)`` takes the size
 first and expands each row into the two or three windows holding it; empty
-windows give no row.  The aggregation is partial, so a hot key costs one
-partial row per task and window.
+windows give no row.  Counts over a table are shuffled by key and window, which
+spreads a busy key over its windows; means are aggregated partially first.
 
 On a stream with a watermark the same plan emits each window once, when the
 watermark passes its end, in append mode.
@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: About how many rows of a table one task counts, so that its memory doesn't grow with the table.
+ROWS_PER_TASK = 1 << 18
+
 
 def window_count(
     df: DataFrame,
@@ -28,8 +31,14 @@ def window_count(
 
     ``rows`` names one more column, with the number of rows in the window, null keys too.
     """
-    win = F.window(ts, size, slide) if slide else F.window(ts, size)
-    grouped = df.where(F.col(ts).isNotNull()).groupBy(F.col(key), win.alias("window"))
+    win = (F.window(ts, size, slide) if slide else F.window(ts, size)).alias("window")
+    timed = df.where(F.col(ts).isNotNull())
+    if df.isStreaming:
+        grouped = timed.groupBy(F.col(key), win)
+    else:
+        # Short windows hold few rows of a key, so counting before the shuffle would only fill memory.
+        tasks = timed.count() // ROWS_PER_TASK + 1
+        grouped = timed.select(key, win).repartition(tasks, key, "window").groupBy(key, "window")
     counted = grouped.agg(F.count(key).alias("cnt"), *([F.count("*").alias(rows)] if rows else []))
     return counted.select(key, "cnt", F.col("window.end").alias("window_end"), *([rows] if rows else []))
 

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tempest.operators import aggregates, changelog, lateness, moving
+from tempest.operators import aggregates, changelog, lateness, moving, windows
 from tempest.plans.tables import readings
 from tempest.schemas import LOWEST_DOUBLE
 
@@ -210,3 +210,11 @@ def test_previous_row_equals_lag(spark, odd_readings, chunk_rows):
         for r in spark.sql("SELECT seq, lag(timestamp) OVER (PARTITION BY id ORDER BY timestamp, seq) AS prev FROM timed_lag").collect()
     }
     assert got == want
+
+
+def test_window_counts_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 100)
+    rows = spark.range(1000).select((F.col("id") % 7).cast("string").alias("id"), F.timestamp_seconds("id").alias("ts"))
+    counts = windows.window_count(rows, "10 seconds", "4 seconds")
+    assert counts.rdd.getNumPartitions() == 11
+    assert counts.agg(F.sum("cnt")).first()[0] == 2500
