@@ -15,6 +15,8 @@ HIDDEN = 16
 WINDOW = 16
 LANES = 256
 RATE = 0.01
+#: Words scored at a time, few enough for their arrays to stay in the processor's cache.
+BLOCK = 1 << 12
 
 Weights = dict[str, np.ndarray]
 
@@ -82,16 +84,23 @@ def _predict(w: Weights, states: np.ndarray, targets: np.ndarray, grads: Weights
         grads["class"] += states.T @ error
         grads["class_bias"] += error.sum(axis=0)
         flow = error @ w["class"].T
-    bounds = np.searchsorted(group, np.arange(classes + 1)).tolist()
-    for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-        if a == b:
-            continue
-        own, error = _choose(states[a:b] @ w["word"][c] + w["word_bias"][c], within[a:b], learn)
-        logs[a:b] += own
-        if learn:
-            grads["word"][c] += states[a:b].T @ error
-            grads["word_bias"][c] += error.sum(axis=0)
-            flow[a:b] += error @ w["word"][c].T
+    # Only the products differ by class; all other steps take the words of all classes at once.
+    met, starts = np.unique(group, return_index=True)
+    parts = [(c, slice(a, b)) for c, a, b in zip(met.tolist(), starts.tolist(), [*starts[1:].tolist(), len(group)])]
+    x = np.empty((len(group), size), states.dtype)
+    for c, rows in parts:
+        np.matmul(states[rows], w["word"][c], out=x[rows])
+    x += w["word_bias"][group]
+    own, error = _choose(x, within, learn)
+    logs += own
+    if learn:
+        # A last column of ones sums up the errors for the bias.
+        closed = np.append(states, np.ones((len(states), 1), states.dtype), axis=1)
+        for c, rows in parts:
+            both = closed[rows].T @ error[rows]
+            grads["word"][c] += both[:-1]
+            grads["word_bias"][c] += both[-1]
+            flow[rows] += error[rows] @ w["word"][c].T
     out, back = np.empty_like(logs), None
     out[order] = logs
     if learn:
@@ -142,15 +151,25 @@ def train(w: Weights, stream: np.ndarray, end: int) -> Weights:
     h = np.zeros((lanes, HIDDEN), np.float32)
     for turn, at in enumerate(range(0, steps, WINDOW), 1):
         grads, h, _ = gradients(w, laid[at : at + WINDOW], h, end)
-        scale = RATE * np.sqrt(1 - 0.99**turn) / (1 - 0.9**turn)
+        # A plain float, which leaves the products in single precision.
+        scale = float(RATE * np.sqrt(1 - 0.99**turn) / (1 - 0.9**turn))
         # Most words are not in a window: only the inputs of those that are take a step.
         met = np.unique(laid[at : at + WINDOW])
         for k, g in grads.items():
             rows = met if k == "input" else slice(None)
             g, m, s = g[rows], mean[k][rows], spread[k][rows]
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            w[k][rows] -= scale * m / (np.sqrt(s) + 1e-6)
+            step = g - m
+            step *= 0.1
+            m += step
+            np.multiply(g, g, out=step)
+            step -= s
+            step *= 0.01
+            s += step
+            np.sqrt(s, out=step)
+            step += 1e-6
+            np.divide(m, step, out=step)
+            step *= scale
+            w[k][rows] -= step
             if k == "input":
                 mean[k][rows], spread[k][rows] = m, s
     return w
@@ -175,7 +194,8 @@ def log_likelihoods(w: Weights, documents: list[np.ndarray], end: int) -> np.nda
         waiting += running
         h, _ = _advance(w, symbols, h, end)
         if waiting >= 1 << 15 or t + 1 == lengths[0]:
-            logs, _ = _predict(w, np.concatenate(states), np.concatenate(targets))
-            out += np.bincount(np.concatenate(owners), logs, len(out))
+            before, words = np.concatenate(states), np.concatenate(targets)
+            logs = [_predict(w, before[a : a + BLOCK], words[a : a + BLOCK])[0] for a in range(0, waiting, BLOCK)]
+            out += np.bincount(np.concatenate(owners), np.concatenate(logs), len(out))
             states, owners, targets, waiting = [], [], [], 0
     return out

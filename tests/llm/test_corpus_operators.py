@@ -213,6 +213,14 @@ def test_recurrent_gradients_match_differences():
         assert grads[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-5, rel=1e-4)
 
 
+def test_predictions_take_words_of_all_classes_at_once(monkeypatch):
+    calls, choose = [], recurrent._choose
+    monkeypatch.setattr(recurrent, "_choose", lambda x, *rest: calls.append(len(x)) or choose(x, *rest))
+    window = np.arange(64).reshape(8, 8)
+    recurrent.gradients(recurrent.new_weights(np.ones(64)), window, np.zeros((8, recurrent.HIDDEN), np.float32), 0)
+    assert calls == [64, 64]
+
+
 def test_scores_are_probabilities_of_whole_documents():
     weights = recurrent.new_weights(np.arange(64) + 1.0)
     one = recurrent.log_likelihoods(weights, [np.array([k]) for k in range(64)], 0)
