@@ -15,28 +15,30 @@ HIDDEN = 16
 WINDOW = 16
 LANES = 256
 RATE = 0.01
-#: Words scored at a time, few enough for their arrays to stay in the processor's cache.
-BLOCK = 1 << 12
+#: Words predicted at a time, few enough for their arrays to stay in the processor's cache.
+BLOCK = 1 << 9
 
 Weights = dict[str, np.ndarray]
 
 
 def new_weights(counts: np.ndarray, seed: int = 1) -> Weights:
-    """Weights that give every symbol its share of ``counts``; the number of symbols is a power of two."""
+    """Weights that give every symbol its share of ``counts``; the number of symbols is a power of two.
+
+    The last row of each matrix in ``class`` and ``word`` is the bias.
+    """
     rng = np.random.default_rng(seed)
     # About as many classes as words in each, which makes both lists short.
     classes = 1 << len(counts).bit_length() // 2
     size = len(counts) // classes
     share = np.log((counts + 1) / (counts + 1).sum()).reshape(classes, size)
     small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
+    biased = lambda values, bias: np.append(values, np.expand_dims(bias, -2).astype(np.float32), axis=-2)
     by_class = np.logaddexp.reduce(share, axis=1)
     return {
         "input": small(len(counts), 3 * HIDDEN),
         "state": small(HIDDEN, 3 * HIDDEN),
-        "class": small(HIDDEN, classes),
-        "class_bias": by_class.astype(np.float32),
-        "word": small(classes, HIDDEN, size),
-        "word_bias": (share - by_class[:, None]).astype(np.float32),
+        "class": biased(small(HIDDEN, classes), by_class),
+        "word": biased(small(classes, HIDDEN, size), share - by_class[:, None]),
     }
 
 
@@ -47,60 +49,80 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
-def _advance(w: Weights, symbols: np.ndarray, h: np.ndarray, end: int) -> tuple[np.ndarray, tuple]:
-    """The state after reading ``symbols``; after ``end`` a new document begins with state 0."""
-    own, given = w["input"][symbols], h @ w["state"]
-    gates = _sigmoid(own[:, : 2 * HIDDEN] + given[:, : 2 * HIDDEN])
-    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    inner = given[:, 2 * HIDDEN :]
-    new = np.tanh(own[:, 2 * HIDDEN :] + reset * inner)
-    alive = (symbols != end)[:, None]
-    return (new + keep * (h - new)) * alive, (h, keep, reset, inner, new, alive)
+def _by_gate(rows: np.ndarray) -> np.ndarray:
+    """One array for each gate (keep, reset, new state) from rows that hold all three."""
+    return np.ascontiguousarray(rows.reshape(len(rows), 3, HIDDEN).transpose(1, 0, 2))
+
+
+def _advance(inputs: np.ndarray, state: np.ndarray, symbols: np.ndarray, h: np.ndarray, ended: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """The state after reading ``symbols``; where one has ``ended`` a document, the next begins with state 0."""
+    own, given = inputs.take(symbols, axis=1), h @ state
+    own[:2] += given[:2]
+    keep, reset = _sigmoid(own[:2])
+    inner, new = given[2], own[2]
+    new += reset * inner
+    np.tanh(new, out=new)
+    after = h - new
+    after *= keep
+    after += new
+    after[ended] = 0
+    return after, (keep, reset, inner, new)
 
 
-def _choose(x: np.ndarray, chosen: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log softmax of each row of ``x`` at ``chosen``, and if asked the gradient of its negative; overwrites ``x``."""
+def _choose(x: np.ndarray, chosen: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log softmax of each row of ``x`` at ``chosen``, and the rows' sums of exponentials; overwrites ``x``.
+
+    If asked, ``x`` becomes the gradient of the negative logarithm, times the row's sum.
+    """
     place = np.arange(len(x)), chosen
     out = x[place]
     # States lie within (-1, 1) and weights stay small, so exp needs no shift.
     np.exp(x, out=x)
     total = x @ np.ones((x.shape[1], 1), x.dtype)
     out -= np.log(total[:, 0])
-    if not learn:
-        return out, None
-    x /= total
-    x[place] -= 1
-    return out, x
+    if learn:
+        x[place] -= total[:, 0]
+    return out, total
 
 
 def _predict(w: Weights, states: np.ndarray, targets: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Natural log probabilities of targets given states; adds to ``grads`` and returns the states' gradient if asked."""
-    classes, size = w["word_bias"].shape
+    """Natural log probabilities of targets given states.
+
+    If asked, adds the gradients of the mean loss to ``grads`` and returns that of the states.
+    """
+    size = w["word"].shape[2]
     order = np.argsort((targets // size).astype(np.uint16), kind="stable")
-    states, group, within = states[order], targets[order] // size, targets[order] % size
+    group, within = np.divmod(targets[order], size)
+    # A last column of ones meets the biases.
+    closed = np.ones((len(order), HIDDEN + 1), states.dtype)
+    closed[:, :-1] = states[order]
+    bounds = np.searchsorted(group, np.arange(len(w["word"]) + 1)).tolist()
     learn = grads is not None
-    logs, error = _choose(states @ w["class"] + w["class_bias"], group, learn)
-    if learn:
-        grads["class"] += states.T @ error
-        grads["class_bias"] += error.sum(axis=0)
-        flow = error @ w["class"].T
-    # Only the products differ by class; all other steps take the words of all classes at once.
-    met, starts = np.unique(group, return_index=True)
-    parts = [(c, slice(a, b)) for c, a, b in zip(met.tolist(), starts.tolist(), [*starts[1:].tolist(), len(group)])]
-    x = np.empty((len(group), size), states.dtype)
-    for c, rows in parts:
-        np.matmul(states[rows], w["word"][c], out=x[rows])
-    x += w["word_bias"][group]
-    own, error = _choose(x, within, learn)
-    logs += own
-    if learn:
-        # A last column of ones sums up the errors for the bias.
-        closed = np.append(states, np.ones((len(states), 1), states.dtype), axis=1)
-        for c, rows in parts:
-            both = closed[rows].T @ error[rows]
-            grads["word"][c] += both[:-1]
-            grads["word_bias"][c] += both[-1]
-            flow[rows] += error[rows] @ w["word"][c].T
+    logs, flow = np.empty(len(order), states.dtype), np.empty_like(states) if learn else None
+    for at in range(0, len(order), BLOCK):
+        rows = slice(at, at + BLOCK)
+        block, classes = closed[rows], group[rows]
+        met = range(classes[0], classes[-1] + 1)
+        parts = [(c, slice(max(bounds[c] - at, 0), bounds[c + 1] - at)) for c in met if bounds[c] < bounds[c + 1]]
+        x = block @ w["class"]
+        logs[rows], total = _choose(x, classes, learn)
+        if learn:
+            total *= len(order)
+            grads["class"] += (block / total).T @ x
+            flow[rows] = x @ w["class"][:-1].T / total
+        # Only the products differ by class; all other steps take the words of all classes at once.
+        x = np.empty((len(classes), size), states.dtype)
+        for c, part in parts:
+            np.dot(block[part], w["word"][c], out=x[part])
+        own, total = _choose(x, within[rows], learn)
+        logs[rows] += own
+        if learn:
+            total *= len(order)
+            block, back = block / total, np.empty((len(classes), HIDDEN), states.dtype)
+            for c, part in parts:
+                grads["word"][c] += np.dot(block[part].T, x[part])
+                np.dot(x[part], w["word"][c, :-1].T, out=back[part])
+            flow[rows] += back / total
     out, back = np.empty_like(logs), None
     out[order] = logs
     if learn:
@@ -109,37 +131,65 @@ def _predict(w: Weights, states: np.ndarray, targets: np.ndarray, grads: Weights
     return out, back
 
 
-def gradients(w: Weights, window: np.ndarray, h: np.ndarray, end: int) -> tuple[Weights, np.ndarray, float]:
-    """Gradients of the mean loss over a window (steps x lanes), the state after it, and the loss."""
-    grads = {k: np.zeros(v.shape, v.dtype) for k, v in w.items()}
-    states, kept = [], []
-    for symbols in window:
-        states.append(h)
-        h, values = _advance(w, symbols, h, end)
+def gradients(w: Weights, window: np.ndarray, h: np.ndarray, end: int, grads: Weights | None = None) -> tuple[Weights, np.ndarray, float]:
+    """Gradients of the mean loss over a window (steps x lanes), the state after it, and the loss.
+
+    ``grads`` may hold zeros to write the gradients into.
+    """
+    grads = grads or {k: np.zeros_like(v) for k, v in w.items()}
+    # Most words are not in a window: it looks up those that are in a short list.
+    place = np.zeros(len(w["input"]), np.int64)
+    place[window] = 1
+    met = np.flatnonzero(place)
+    place[met] = np.arange(len(met))
+    places, ended = place[window], window == end
+    inputs, state = _by_gate(w["input"].take(met, axis=0)), _by_gate(w["state"])
+    states, kept = np.empty((*window.shape, HIDDEN), h.dtype), []
+    for t in range(len(window)):
+        states[t] = h
+        h, values = _advance(inputs, state, places[t], h, ended[t])
         kept.append(values)
-    logs, back = _predict(w, np.concatenate(states), window.ravel(), grads)
-    back = back.reshape(*window.shape, HIDDEN)
-    flow, inputs = np.zeros_like(h), np.empty((*window.shape, 3 * HIDDEN), np.float32)
+    flat = states.reshape(-1, HIDDEN)
+    logs, back = _predict(w, flat, window.ravel(), grads)
+    back = back.reshape(states.shape)
+    flow, turned = np.zeros_like(h), state.transpose(0, 2, 1)
+    own, given = np.empty((2, 3, *states.shape), h.dtype)
     for t in range(len(window) - 1, -1, -1):
-        before, keep, reset, inner, new, alive = kept[t]
-        flow = flow * alive
-        d_keep = flow * (before - new) * keep * (1 - keep)
-        d_new = flow * (1 - keep) * (1 - new * new)
-        d_reset = d_new * inner * reset * (1 - reset)
-        inputs[t] = np.concatenate((d_keep, d_reset, d_new), axis=1)
-        given = np.concatenate((d_keep, d_reset, d_new * reset), axis=1)
-        grads["state"] += before.T @ given
-        flow = flow * keep + given @ w["state"].T + back[t]
-    symbols = window.ravel()
-    order = np.argsort(symbols, kind="stable")
-    first = np.flatnonzero(np.diff(symbols[order], prepend=-1))
-    grads["input"][symbols[order[first]]] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first, axis=0) / window.size
-    for k, g in grads.items():
-        if k != "input":
-            g /= window.size
+        keep, reset, inner, new = kept[t]
+        flow[ended[t]] = 0
+        d_keep, d_reset, d_new = own[:, t]
+        fresh = flow * (1 - keep)
+        np.multiply(fresh, 1 - new * new, out=d_new)
+        np.multiply(fresh, keep * (states[t] - new), out=d_keep)
+        np.multiply(d_new, reset, out=given[2, t])
+        np.multiply(given[2, t], inner * (1 - reset), out=d_reset)
+        given[:2, t] = own[:2, t]
+        flow -= fresh
+        flow += back[t]
+        for part in given[:, t] @ turned:
+            flow += part
+    grads["state"] += np.concatenate(flat.T @ given.reshape(3, -1, HIDDEN), axis=1)
+    columns = own.reshape(3, -1, HIDDEN).transpose(0, 2, 1).reshape(3 * HIDDEN, -1).astype(np.float64)
+    places = places.ravel()
+    grads["input"][met] = np.stack([np.bincount(places, column, len(met)) for column in columns], axis=1)
     return grads, h, float(-logs.mean())
 
 
+def _step(w: np.ndarray, g: np.ndarray, m: np.ndarray, s: np.ndarray, scale: float) -> None:
+    """One step of Adam, in place; ``m`` and ``s`` are 10 and 100 times the running means of gradients and their squares."""
+    m *= 0.9
+    m += g
+    s *= 0.99
+    g *= g
+    s += g
+    np.sqrt(s, out=g)
+    g += 1e-5
+    np.divide(m, g, out=g)
+    g *= scale
+    w -= g
+    g[...] = 0
+
+
 def train(w: Weights, stream: np.ndarray, end: int) -> Weights:
     """Weights after one pass over a stream of documents, each closed by ``end`` (Adam on truncated gradients)."""
     w = {k: v.copy() for k, v in w.items()}
@@ -147,31 +197,22 @@ def train(w: Weights, stream: np.ndarray, end: int) -> Weights:
     steps = -(-len(stream) // (lanes * WINDOW)) * WINDOW
     # The stream's start fills up the last lane, so every symbol is read.
     laid = np.resize(stream, lanes * steps).reshape(lanes, steps).T.astype(np.int64)
-    mean, spread = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
+    grads, mean, spread = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(3))
     h = np.zeros((lanes, HIDDEN), np.float32)
     for turn, at in enumerate(range(0, steps, WINDOW), 1):
-        grads, h, _ = gradients(w, laid[at : at + WINDOW], h, end)
+        window = laid[at : at + WINDOW]
+        _, h, _ = gradients(w, window, h, end, grads)
         # A plain float, which leaves the products in single precision.
         scale = float(RATE * np.sqrt(1 - 0.99**turn) / (1 - 0.9**turn))
-        # Most words are not in a window: only the inputs of those that are take a step.
-        met = np.unique(laid[at : at + WINDOW])
-        for k, g in grads.items():
-            rows = met if k == "input" else slice(None)
-            g, m, s = g[rows], mean[k][rows], spread[k][rows]
-            step = g - m
-            step *= 0.1
-            m += step
-            np.multiply(g, g, out=step)
-            step -= s
-            step *= 0.01
-            s += step
-            np.sqrt(s, out=step)
-            step += 1e-6
-            np.divide(m, step, out=step)
-            step *= scale
-            w[k][rows] -= step
-            if k == "input":
-                mean[k][rows], spread[k][rows] = m, s
+        # Only the inputs of words in the window take a step.
+        met = np.flatnonzero(np.bincount(window.ravel()))
+        rows = [part["input"].take(met, axis=0) for part in (w, grads, mean, spread)]
+        _step(*rows, scale)
+        for part, values in zip((w, grads, mean, spread), rows):
+            part["input"][met] = values
+        for k in ("state", "class", "word"):
+            for a in range(0, len(w[k]), 16):
+                _step(*(part[k][a : a + 16] for part in (w, grads, mean, spread)), scale)
     return w
 
 
@@ -183,19 +224,19 @@ def log_likelihoods(w: Weights, documents: list[np.ndarray], end: int) -> np.nda
     starts = np.cumsum(lengths) - lengths
     flat = np.concatenate([documents[i] for i in order]).astype(np.int64) if len(documents) else np.zeros(0, np.int64)
     h = np.zeros((len(documents), HIDDEN), np.float32)
+    inputs, state = _by_gate(w["input"]), _by_gate(w["state"])
     states, owners, targets, waiting = [], [], [], 0
-    for t in range(int(lengths.max(initial=0))):
-        # Documents are sorted by length: those still running come first.
-        running = int(np.searchsorted(-lengths, -t, "left"))
+    # Documents are sorted by length: those still running come first.
+    longest = int(lengths.max(initial=0))
+    for t, running in enumerate(np.searchsorted(-lengths, -np.arange(longest), "left").tolist()):
         symbols, h = flat[starts[:running] + t], h[:running]
         states.append(h)
         owners.append(order[:running])
         targets.append(symbols)
         waiting += running
-        h, _ = _advance(w, symbols, h, end)
-        if waiting >= 1 << 15 or t + 1 == lengths[0]:
-            before, words = np.concatenate(states), np.concatenate(targets)
-            logs = [_predict(w, before[a : a + BLOCK], words[a : a + BLOCK])[0] for a in range(0, waiting, BLOCK)]
-            out += np.bincount(np.concatenate(owners), np.concatenate(logs), len(out))
+        h, _ = _advance(inputs, state, symbols, h, symbols == end)
+        if waiting >= 1 << 15 or t + 1 == longest:
+            logs, _ = _predict(w, np.concatenate(states), np.concatenate(targets))
+            out += np.bincount(np.concatenate(owners), logs, len(out))
             states, owners, targets, waiting = [], [], [], 0
     return out

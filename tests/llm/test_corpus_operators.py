@@ -221,6 +221,21 @@ def test_predictions_take_words_of_all_classes_at_once(monkeypatch):
     assert calls == [64, 64]
 
 
+def test_gradients_add_up_over_blocks_of_words(monkeypatch):
+    weights = {k: v.astype(np.float64) for k, v in recurrent.new_weights(np.ones(64)).items()}
+    window = np.random.default_rng(0).integers(0, 64, (10, 7))
+    find = lambda: recurrent.gradients(weights, window, np.zeros((7, recurrent.HIDDEN)), 0)
+    whole, _, loss = find()
+    rows, choose = [], recurrent._choose
+    monkeypatch.setattr(recurrent, "_choose", lambda x, *rest: rows.append(len(x)) or choose(x, *rest))
+    monkeypatch.setattr(recurrent, "BLOCK", 9)
+    parts, _, same_loss = find()
+    assert max(rows) == 9 and sum(rows) == 2 * window.size
+    assert same_loss == pytest.approx(loss)
+    for name, values in whole.items():
+        np.testing.assert_allclose(parts[name], values, atol=1e-12)
+
+
 def test_scores_are_probabilities_of_whole_documents():
     weights = recurrent.new_weights(np.arange(64) + 1.0)
     one = recurrent.log_likelihoods(weights, [np.array([k]) for k in range(64)], 0)
